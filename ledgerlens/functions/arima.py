@@ -122,14 +122,22 @@ def _stable(poly_coef: np.ndarray) -> bool:
     return bool(np.all(np.abs(companion_roots) < 0.995))
 
 
-def _hannan_rissanen(z: np.ndarray, p: int, q: int, seasonal: int):
-    """Estimate an ARMA model by long-AR residuals and one least squares fit."""
+def _long_ar_order(n: int, p: int, q: int) -> int:
+    return min(max(p, q, SEASON) + 10, n // 4)
+
+
+def _hannan_rissanen(z: np.ndarray, p: int, q: int, seasonal: int, score_from: int):
+    """Estimate an ARMA model by long-AR residuals and one least squares fit.
+
+    The AICc is computed over the rows from ``score_from`` on, the same for
+    every candidate, so that candidates are compared on the same sample.
+    """
     n = len(z)
     lags = _ar_lags(p, seasonal)
     eps_hat = np.zeros(n)
     start = max(lags + [q, 0])
     if q > 0:
-        m = min(max(p, q, SEASON) + 10, n // 4)
+        m = _long_ar_order(n, p, q)
         if m < 1:
             return None
         rows = np.arange(m, n)
@@ -151,7 +159,7 @@ def _hannan_rissanen(z: np.ndarray, p: int, q: int, seasonal: int):
     if not _stable(ar) or not _stable(-ma):
         return None
     eps = _residuals(z, ar, ma)
-    used = eps[start:]
+    used = eps[max(start, score_from):]
     sigma2 = float(used @ used / len(used))
     k = len(coef) + 1
     neff = len(used)
@@ -183,10 +191,11 @@ def fit(y: np.ndarray, weekday: np.ndarray, holiday: np.ndarray) -> Model:
     d = 1 if kpss_statistic(e) > KPSS_CRITICAL_5PCT else 0
     z = np.diff(e) if d else e
     best = None
+    score_from = _long_ar_order(len(z), max(AR_ORDERS), max(MA_ORDERS)) + max(MA_ORDERS) + SEASON
     for p in AR_ORDERS:
         for q in MA_ORDERS:
             for seasonal in SEASONAL_AR:
-                found = _hannan_rissanen(z, p, q, seasonal)
+                found = _hannan_rissanen(z, p, q, seasonal, score_from)
                 if found is not None and (best is None or found[4] < best[0][4]):
                     best = (found, (p, q, seasonal))
     if best is None:

@@ -1,9 +1,11 @@
-"""Helpers to compare a Spark result with a DuckDB result row by row."""
+"""Compare a Spark result with a DuckDB result as multisets of rows.
 
-from __future__ import annotations
+Both sides become pandas frames with comparable types; rows are sorted on
+every column (doubles rounded for sorting only) and compared column by
+column, doubles with a relative tolerance.
+"""
 
-import datetime as dt
-import math
+from __future__ import annotations
 
 import duckdb
 import numpy as np
@@ -21,66 +23,73 @@ def duckdb_over(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _value(v, decimals: int):
-    if v is None or v is pd.NaT or v is pd.NA:
-        return None
-    if isinstance(v, float) and math.isnan(v):
+def _as_text(v):
+    if v is None or (isinstance(v, float) and np.isnan(v)):
         return None
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        v = v.to_pydatetime()
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, dt.date):
-        return dt.datetime(v.year, v.month, v.day)
-    if isinstance(v, np.generic):
-        v = v.item()
     if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_value(x, decimals) for x in v)
-    if isinstance(v, bool):
-        return int(v)
-    if isinstance(v, float):
-        return round(v, decimals)
-    return v
-
-
-def _sort_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, 0, ""))
-        elif isinstance(v, (int, float)):
-            out.append((1, float(v), ""))
+        return repr([_as_text(x) for x in v])
+    return str(v)
+
+
+def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
+    out = {}
+    for col in frame.columns:
+        s = frame[col]
+        if isinstance(s.dtype, pd.DatetimeTZDtype):
+            out[col] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[ns]")
+        elif pd.api.types.is_datetime64_any_dtype(s.dtype):
+            out[col] = s.astype("datetime64[ns]")
+        elif pd.api.types.is_bool_dtype(s.dtype):
+            out[col] = s.astype("float64")
+        elif pd.api.types.is_numeric_dtype(s.dtype):
+            out[col] = pd.to_numeric(s, errors="coerce").astype("float64")
         else:
-            out.append((2, 0, str(v)))
-    return tuple(out)
-
-
-def rows_of(frame: pd.DataFrame, decimals: int = 6, ordered: bool = False) -> list[tuple]:
-    rows = [tuple(_value(v, decimals) for v in rec) for rec in frame.astype(object).itertuples(index=False, name=None)]
-    return rows if ordered else sorted(rows, key=_sort_key)
-
-
-def _close(a, b, rel: float) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-6)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-    return a == b
+            sample = s.dropna()
+            first = sample.iloc[0] if len(sample) else None
+            if first is not None and hasattr(first, "year") and hasattr(first, "month"):
+                out[col] = pd.to_datetime(s).astype("datetime64[ns]")
+            elif first is not None and isinstance(first, (bool, np.bool_)):
+                out[col] = s.astype("float64")
+            elif first is not None and isinstance(first, (int, float, np.integer, np.floating)) and not isinstance(first, bool):
+                out[col] = pd.to_numeric(s, errors="coerce").astype("float64")
+            else:
+                out[col] = s.map(_as_text).astype(object)
+    return pd.DataFrame(out)
+
+
+def _sorted(frame: pd.DataFrame) -> pd.DataFrame:
+    keys = {}
+    for col in frame.columns:
+        s = frame[col]
+        if s.dtype == "float64":
+            v = s.to_numpy()
+            with np.errstate(divide="ignore", invalid="ignore"):
+                mag = np.where(v == 0, 1.0, 10.0 ** (6 - np.floor(np.log10(np.abs(v)))))
+            keys[col] = np.round(v * mag) / mag
+        elif s.dtype == object:
+            keys[col] = s.fillna("\x00<null>")
+        else:
+            keys[col] = s
+    order = pd.DataFrame(keys).sort_values(list(frame.columns), na_position="first").index
+    return frame.loc[order].reset_index(drop=True)
 
 
-def assert_same_rows(spark_df, duck_frame: pd.DataFrame, decimals: int = 6, rel: float = 1e-9, ordered: bool = False):
+def assert_same_rows(spark_df, duck_frame: pd.DataFrame, rel: float = 1e-9, ordered: bool = False):
     """Assert equal column names and equal rows (as multisets unless ``ordered``)."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(duck_frame.columns), (list(got.columns), list(duck_frame.columns))
     assert len(got) == len(duck_frame), (len(got), len(duck_frame))
-    left = rows_of(got, decimals, ordered)
-    right = rows_of(duck_frame, decimals, ordered)
-    for i, (a, b) in enumerate(zip(left, right)):
-        if len(a) != len(b) or not all(_close(x, y, rel) for x, y in zip(a, b)):
-            raise AssertionError(f"row {i} differs:\n spark  {a}\n duckdb {b}")
+    left, right = _normalise(got), _normalise(duck_frame)
+    if not ordered:
+        left, right = _sorted(left), _sorted(right)
+    for col in left.columns:
+        a, b = left[col], right[col]
+        if a.dtype == "float64" and b.dtype == "float64":
+            same = np.isclose(a.to_numpy(), b.to_numpy(), rtol=rel, atol=1e-6, equal_nan=True)
+        else:
+            same = (a.astype(object).where(a.notna(), None).to_numpy() == b.astype(object).where(b.notna(), None).to_numpy())
+        if not np.all(same):
+            i = int(np.argmin(same))
+            raise AssertionError(
+                f"column {col!r} differs at row {i}:\n spark  {left.iloc[i].to_dict()}\n duckdb {right.iloc[i].to_dict()}"
+            )
