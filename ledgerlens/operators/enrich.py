@@ -60,20 +60,24 @@ def enrich_payouts(
     industries: DataFrame,
     countries: DataFrame,
     rules: LifecycleRules = DEFAULT_RULES,
+    platform_flags: DataFrame | None = None,
 ) -> DataFrame:
     """Every payout row with industry and country of both parties, the refund
     flag, the weekday (Sunday = 1) and the new-platform flag.
 
     Duplicate merchant rows multiply payout rows, as plain left joins do.
+    ``platform_flags`` (``platform_id, new_platform``) replaces the flags
+    computed from ``payouts``, for callers that enrich a slice of the rows.
     """
     attrs = merchant_attributes(industries, countries)
+    flags = platform_new_flags(payouts, rules.new_platform_cutoff) if platform_flags is None else platform_flags
     recipient_side = attrs.select(
         F.col("merchant_id").alias("_rid"),
         F.col("industry").alias("recipient_industry"),
         F.col("country").alias("recipient_country"),
     )
     platform_side = (
-        platform_new_flags(payouts, rules.new_platform_cutoff)
+        flags.select("platform_id", "new_platform")
         .join(attrs, F.col("platform_id") == F.col("merchant_id"), "left")
         .select(
             F.col("platform_id").alias("_pid"),

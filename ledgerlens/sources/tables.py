@@ -19,6 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.sources.schemas import SCHEMAS
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read input table ``name`` stored as Parquet under ``base``."""
     path = f"{base.rstrip('/')}/{name}.parquet"
