@@ -4,8 +4,11 @@ Platforms and recipients share one merchant id space, so the industry and
 country dimensions are each joined twice, once per role.  The two dimensions
 are first combined into one attribute table (every industry row paired with
 every country row of the same merchant), which keeps the row multiplication
-of duplicate dimension rows exactly as separate left joins would give it
-while shuffling the fact table only once per role.
+of duplicate dimension rows exactly as separate left joins would give it.
+Both role tables are bounded by the number of merchants, not payouts; each
+is measured and broadcast when it fits the session's broadcast threshold,
+so the fact table is then streamed through without any shuffle.  A side too
+large to broadcast is joined by shuffle instead.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_RULES, LifecycleRules
 from ledgerlens.functions.dates import date_lit, utc_day
+from ledgerlens.functions.sizing import broadcast_if_small
 
 
 def payout_profile(payouts: DataFrame) -> DataFrame:
@@ -86,6 +90,8 @@ def enrich_payouts(
             "new_platform",
         )
     )
+    recipient_side = broadcast_if_small(recipient_side)
+    platform_side = broadcast_if_small(platform_side)
     columns = payouts.columns
     joined = payouts.join(recipient_side, F.col("recipient_id") == F.col("_rid"), "left").join(
         platform_side, F.col("platform_id").eqNullSafe(F.col("_pid")), "left"
