@@ -79,13 +79,24 @@ def platform_cumulative_metrics(spark: SparkSession, base: str) -> DataFrame:
     return L.platform_cumulative_metrics(enriched(spark, base))
 
 
-def _daily_metrics(spark: SparkSession, base: str, rules=DEFAULT_RULES, payouts=None) -> DataFrame:
-    return L.platform_daily_metrics(enriched(spark, base, rules, payouts), DEFAULT_PERIOD, rules)
+def _daily_metrics(
+    spark: SparkSession, base: str, rules=DEFAULT_RULES, payouts=None, name: str = "platform_daily_metrics"
+) -> DataFrame:
+    """Compute the daily lifecycle table once, store it as ``name`` and read
+    it back.
+
+    The reports take several branches of this table (month-end snapshot,
+    activation cohorts, volume); reading the stored table keeps each branch
+    from recomputing the lifecycle from the payouts, and a lost executor
+    only costs the rereading of stored files, not the long lineage.
+    """
+    metrics = L.platform_daily_metrics(enriched(spark, base, rules, payouts), DEFAULT_PERIOD, rules)
+    return store(spark, base).replace(metrics, name)
 
 
 def platform_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
     """The full daily lifecycle table; stored for the monthly reports."""
-    return store(spark, base).replace(_daily_metrics(spark, base), "platform_daily_metrics")
+    return _daily_metrics(spark, base)
 
 
 def platform_adoption_category(spark: SparkSession, base: str) -> DataFrame:
@@ -101,7 +112,8 @@ def adoption_counts(spark: SparkSession, base: str) -> DataFrame:
 def adoption_counts_dormant_as_zero(spark: SparkSession, base: str) -> DataFrame:
     """Adoption counts reading a silent rolling window as amount 0."""
     rules = replace(DEFAULT_RULES, dormant_as_zero=True)
-    return L.adoption_counts(L.adoption_category(_daily_metrics(spark, base, rules)))
+    metrics = _daily_metrics(spark, base, rules, name="platform_daily_metrics_dormant_as_zero")
+    return L.adoption_counts(L.adoption_category(metrics))
 
 
 def platform_rolling_exact_recipients(spark: SparkSession, base: str) -> DataFrame:
@@ -148,7 +160,8 @@ def monthly_growth_report_without_top_platform(spark: SparkSession, base: str) -
     """The monthly growth report with the highest-volume platform removed."""
     payouts = inputs(spark, base).payouts
     remaining = R.without_platforms(payouts, R.top_platform_by_volume(payouts))
-    return R.monthly_growth_report(_daily_metrics(spark, base, payouts=remaining))
+    metrics = _daily_metrics(spark, base, payouts=remaining, name="platform_daily_metrics_without_top_platform")
+    return R.monthly_growth_report(metrics)
 
 
 def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:

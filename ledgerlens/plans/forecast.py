@@ -125,9 +125,11 @@ def holiday_effect_by_country(spark: SparkSession, base: str) -> DataFrame:
 def _baseline(spark: SparkSession, base: str) -> DataFrame:
     presets = [(p.name, p.baseline_industry) for p in SC.PRESETS.values() if p.baseline_industry]
     mapping = spark.createDataFrame(presets, "preset string, platform_industry string")
-    models = FC.fit_models(_industry_series(spark, base), "platform_industry", _holidays(spark, base))
-    wanted = models.join(mapping, "platform_industry", "inner")
-    predicted = FC.forecast(wanted.drop("preset"), "platform_industry", _holidays(spark, base), INDUSTRY_HORIZON, INDUSTRY_LEVEL)
+    # Only the presets' own industries are fitted; the filter is applied to
+    # the series, before the grouped model fit, so no other model is built.
+    series = _industry_series(spark, base).where(F.col("platform_industry").isin(sorted({i for _, i in presets})))
+    models = FC.fit_models(series, "platform_industry", _holidays(spark, base))
+    predicted = FC.forecast(models, "platform_industry", _holidays(spark, base), INDUSTRY_HORIZON, INDUSTRY_LEVEL)
     return predicted.join(mapping, "platform_industry", "inner").select(
         "preset", F.col("h").cast("long").alias("day_of_year"), F.col("forecast").alias("daily_amount")
     )

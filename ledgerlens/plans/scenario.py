@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import scenario as SC
 from ledgerlens.operators import series as S
-from ledgerlens.plans.common import enriched, inputs
+from ledgerlens.plans.common import enriched, inputs, store
 
 DEFAULT_SEED = 42
 
 
 def library(spark: SparkSession, base: str) -> DataFrame:
+    """The stacked curve library, built once from the payouts and stored, so
+    the draws, totals and breakdowns that join it read a plain table."""
     facts = enriched(spark, base)
-    return SC.curve_library(
+    stacked = SC.curve_library(
         {
             "education": S.education_curves(facts),
             "food_beverage": S.food_beverage_curves(facts),
             "hospitality": S.hospitality_curves(facts),
         }
     )
+    return store(spark, base).replace(stacked, "scenario_curve_library")
 
 
 def scenario_curve_library(spark: SparkSession, base: str) -> DataFrame:
