@@ -341,3 +341,32 @@ def platform_rolling_exact_recipients(
         F.sum(F.coalesce("d_window", F.lit(0))).over(to_date).cast("long").alias("distinct_recipients_last_28d"),
         F.sum(F.coalesce("d_to_date", F.lit(0))).over(to_date).cast("long").alias("distinct_recipients_to_date"),
     )
+
+
+RETURN_FROM = ("Abandoned", "Un-Established")
+RETURN_TO = ("Activated", "Established")
+
+
+def reactivation_events(categorized: DataFrame) -> DataFrame:
+    """``(date, platform_id, from_category, to_category)``: the days on which a
+    platform labelled Abandoned or Un-Established the day before is labelled
+    Activated or Established.  The previous label is taken over the
+    platform's own grid days, at most one row per day, so the window holds
+    one platform's year."""
+    previous = F.lag("product_adoption_category").over(Window.partitionBy("platform_id").orderBy("date"))
+    return (
+        categorized.where(F.col("platform_id").isNotNull())
+        .select("date", "platform_id", previous.alias("from_category"), F.col("product_adoption_category").alias("to_category"))
+        .where(F.col("from_category").isin(*RETURN_FROM) & F.col("to_category").isin(*RETURN_TO))
+    )
+
+
+def reactivations_by_month(events: DataFrame) -> DataFrame:
+    """Per month end: return events, platforms that returned, and the events
+    by target category."""
+    return events.groupBy(month_end("date").alias("date")).agg(
+        F.count(F.lit(1)).alias("reactivations"),
+        F.countDistinct("platform_id").alias("platforms"),
+        F.count(F.when(F.col("to_category") == "Activated", 1)).alias("to_activated"),
+        F.count(F.when(F.col("to_category") == "Established", 1)).alias("to_established"),
+    )

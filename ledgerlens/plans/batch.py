@@ -180,3 +180,9 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
     tables.write(S.hospitality_curves(facts), "hospitality_curves")
     metrics = tables.replace(L.platform_daily_metrics(facts), "platform_daily_metrics")
     return R.monthly_growth_report(metrics)
+
+
+def platform_reactivation_events(spark: SparkSession, base: str) -> DataFrame:
+    """Per month end: platforms returning from Abandoned or Un-Established
+    to Activated or Established, read from the stored lifecycle table."""
+    return L.reactivations_by_month(L.reactivation_events(L.adoption_category(_daily_metrics(spark, base))))

@@ -109,3 +109,8 @@ def unmatched_dimension_report(spark: SparkSession, base: str) -> DataFrame:
     """Payouts whose platform or recipient lacks a dimension row."""
     t = inputs(spark, base)
     return Q.unmatched_dimension_report(t.payouts, t.industries, t.countries)
+
+
+def recipient_concentration_by_platform(spark: SparkSession, base: str) -> DataFrame:
+    """Per platform and month: largest recipient's share and Herfindahl index."""
+    return X.recipient_concentration_by_platform(inputs(spark, base).payouts)

@@ -167,3 +167,21 @@ LEFT JOIN roles r ON r.role = p.role
   AND NOT EXISTS (SELECT 1 FROM dims d WHERE d.dimension = p.dimension AND d.merchant_id = r.merchant_id)
 GROUP BY 1, 2
 """
+
+RECIPIENT_CONCENTRATION_BY_PLATFORM = f"""
+WITH d AS (
+  SELECT platform_id, recipient_id, {_D} AS day, amount FROM payouts
+  WHERE platform_id IS NOT NULL AND recipient_id IS NOT NULL AND amount > 0 AND date IS NOT NULL
+),
+per AS (
+  SELECT platform_id, CAST(date_trunc('month', day) AS DATE) AS month, recipient_id, SUM(amount) AS a
+  FROM d WHERE day BETWEEN DATE '2018-01-01' AND DATE '2018-12-31' GROUP BY 1, 2, 3
+),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY platform_id, month ORDER BY a DESC, recipient_id) AS rn FROM per)
+SELECT platform_id, month, COUNT(*) AS recipients, CAST(SUM(a) AS BIGINT) AS amount,
+       MAX(CASE WHEN rn = 1 THEN recipient_id END) AS top_recipient_id,
+       CAST(MAX(CASE WHEN rn = 1 THEN a END) AS BIGINT) AS top_recipient_amount,
+       CAST(MAX(CASE WHEN rn = 1 THEN a END) AS DOUBLE) / CAST(SUM(a) AS DOUBLE) AS top_share,
+       SUM(CAST(a AS DOUBLE) * CAST(a AS DOUBLE)) / (CAST(SUM(a) AS DOUBLE) * CAST(SUM(a) AS DOUBLE)) AS hhi
+FROM ranked GROUP BY 1, 2
+"""
