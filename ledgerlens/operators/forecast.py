@@ -169,7 +169,8 @@ def holiday_effect(series: DataFrame, key: str, calendar_daily: DataFrame) -> Da
 
 def backtest(series: DataFrame, key: str, holidays: DataFrame, cutoff: dt.date, horizon: int, level: float) -> DataFrame:
     """Fit on days up to ``cutoff``, forecast the next ``horizon`` days and
-    score them against the held-out actuals per key."""
+    score them against the held-out actuals per key.  The share of actuals
+    inside the interval is named after the level (``coverage_80`` at 0.8)."""
     train = series.where(F.col("date") <= date_lit(cutoff))
     held = series.where(
         (F.col("date") > date_lit(cutoff)) & (F.col("date") <= F.date_add(date_lit(cutoff), horizon))
@@ -187,6 +188,6 @@ def backtest(series: DataFrame, key: str, holidays: DataFrame, cutoff: dt.date,
         F.sum("daily_amount").cast("long").alias("actual_total"),
         F.sum("forecast").cast("double").alias("forecast_total"),
         F.avg(F.abs(F.col("forecast") - actual)).cast("double").alias("mae"),
-        F.avg(inside.cast("double")).cast("double").alias("coverage_80"),
+        F.avg(inside.cast("double")).cast("double").alias(f"coverage_{round(level * 100)}"),
     )
 

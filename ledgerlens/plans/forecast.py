@@ -108,6 +108,16 @@ def forecast_backtest_by_country(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def forecast_backtest_by_industry(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast the last 28 days of the period per platform industry from the
+    earlier days, at the industry forecasts' 90% level, and report error and
+    interval coverage."""
+    cutoff = DEFAULT_PERIOD.end - dt.timedelta(days=BACKTEST_DAYS)
+    return FC.backtest(
+        _industry_series(spark, base), "platform_industry", _holidays(spark, base), cutoff, BACKTEST_DAYS, INDUSTRY_LEVEL
+    )
+
+
 def holiday_calendar_us(spark: SparkSession, base: str) -> DataFrame:
     """Daily US holiday flags and names for the period and the year after."""
     end = dt.date(DEFAULT_PERIOD.end.year + 1, 12, 31)

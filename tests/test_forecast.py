@@ -119,3 +119,23 @@ def test_country_forecast_job_shape(spark, sf0001):
     )
     assert bad.count() == 0
     assert out.where(F.col("date") <= F.lit("2018-12-31").cast("date")).where(F.col("ci_80_lower").isNotNull()).count() == 0
+
+
+def test_industry_backtest_scores_the_held_out_days(spark, sf001):
+    from ledgerlens.operators import series as S
+    from ledgerlens.plans import common
+    from ledgerlens.plans import forecast as jobs
+
+    scores = {r.platform_industry: r for r in jobs.forecast_backtest_by_industry(spark, sf001).collect()}
+    held = (
+        S.industry_daily_series(common.enriched(spark, sf001))
+        .where(F.col("date") > F.lit("2018-12-03").cast("date"))
+        .groupBy("platform_industry")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("daily_amount").alias("total"))
+        .collect()
+    )
+    assert scores and set(scores) == {r.platform_industry for r in held}
+    for r in held:
+        got = scores[r.platform_industry]
+        assert (got.points, got.actual_total) == (28, r.total) == (r.n, r.total)
+        assert 0.0 <= got.coverage_90 <= 1.0 and got.mae >= 0.0
