@@ -47,3 +47,16 @@ def month_end(day: str | Column) -> Column:
 
 def in_period(day: Column, start: dt.date, end: dt.date) -> Column:
     return (day >= date_lit(start)) & (day <= date_lit(end))
+
+
+def instant_in_period(ts: str | Column, start: dt.date, end: dt.date) -> Column:
+    """Timestamps whose UTC day lies in ``[start, end]``, stated as a range on
+    the timestamp itself (``start`` 00:00 UTC up to, not including, the day
+    after ``end``).  It selects the same rows as a test on ``utc_day``, but
+    the scan can push it down and skip files and row groups by their
+    statistics."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    epoch = dt.date(1970, 1, 1)
+    low = (start - epoch).days * MICROS_PER_DAY
+    high = ((end - epoch).days + 1) * MICROS_PER_DAY
+    return (col >= F.timestamp_micros(F.lit(low))) & (col < F.timestamp_micros(F.lit(high)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_PERIOD, DEFAULT_RULES, LifecycleRules, Period
-from ledgerlens.functions.dates import date_lit, day_sequence, in_period, month_end, utc_day
+from ledgerlens.functions.dates import date_lit, day_sequence, in_period, instant_in_period, month_end, utc_day
 
 ADOPTION_CATEGORIES = ("Established", "Abandoned", "Un-Established", "Activated", "Unactivated")
 
@@ -71,7 +71,9 @@ def platform_cells(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> Data
 
 def _period_facts(enriched: DataFrame, period: Period) -> DataFrame:
     day = utc_day("date")
-    return enriched.where(in_period(day, period.start, period.end) & F.col("platform_id").isNotNull()).select(
+    return enriched.where(
+        instant_in_period("date", period.start, period.end) & in_period(day, period.start, period.end) & F.col("platform_id").isNotNull()
+    ).select(
         "platform_id",
         day.alias("date"),
         "platform_industry",

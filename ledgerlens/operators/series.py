@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_PERIOD, Period
-from ledgerlens.functions.dates import date_lit, day_sequence, in_period, utc_day
+from ledgerlens.functions.dates import date_lit, day_sequence, in_period, instant_in_period, utc_day
 from ledgerlens.functions.numbering import number_keys
 
 # Platform industries of the three curve cohorts, as stored in the industry table.
@@ -86,7 +86,7 @@ def platform_day_sums(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> D
     """``(platform_id, date, daily_amount)`` over in-period rows of any industry."""
     day = utc_day("date")
     return (
-        enriched.where(in_period(day, period.start, period.end))
+        enriched.where(instant_in_period("date", period.start, period.end) & in_period(day, period.start, period.end))
         .groupBy("platform_id", day.alias("date"))
         .agg(F.sum("amount").alias("daily_amount"))
     )

@@ -18,3 +18,4 @@ def test_numbers_are_dense_and_ordered(spark):
 def test_single_key(spark):
     keys = spark.createDataFrame([("only",)], "k string")
     assert [tuple(r) for r in number_keys(keys, "k", "n").collect()] == [("only", 1)]
+
