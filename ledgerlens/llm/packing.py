@@ -12,21 +12,24 @@ packs is enough for all text still to be placed.
 from __future__ import annotations
 
 import heapq
+import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from ledgerlens.llm.common import store
 
 # Room below this many tokens is left as padding, not filled with a cut piece.
 LEAST_CUT = 16
-# Words whose ids a task remembers.
-CACHE = 400_000
+# Parts of words whose ids are remembered, twice over.
+CACHE = 350_000
 
 
 class Placement(NamedTuple):
@@ -82,20 +85,65 @@ def plan(histogram: dict[int, int], capacity: int, least_cut: int = LEAST_CUT) -
     return placed
 
 
-def encode(texts: list[str], tokenizer: Tokenizer, cache: dict[bytes, bytes], kind: str) -> list[bytes]:
-    """The ids of each text, for a tokenizer that drops white space.
+# An apostrophe joins parts, the case of a sigma or dotted I depends on its neighbours,
+# and the controls are white space to Python alone.
+_CONTEXTUAL = ("'", "Σ", "İ", "<|", "\x1c", "\x1d", "\x1e", "\x1f", "\x85")
+_SIGN_BEFORE_STOP = re.compile(r"[^\w\s][.,]|_[.,]")
 
-    Such a tokenizer encodes every word by itself, so each different word is
-    encoded once and its ids are reused.
+
+def parts(text: str) -> list[str]:
+    """Cut a text at white space, and before a comma or full stop that ends a word.
+
+    The tokenizer cuts there too, and words return more often without them.
+    Texts in which such a cut or the case of a letter depends on what is around
+    are only cut at ASCII white space.
     """
-    split = [t.encode("utf-8", "replace").split() for t in texts]
-    fresh = list(set().union(*split).difference(cache))
-    if len(cache) + len(fresh) > CACHE:
-        cache.clear()
-        fresh = list(set().union(*split))
-    found = tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-    cache.update(zip(fresh, (np.array(e.ids, dtype=kind).tobytes() for e in found), strict=True))
-    return [b"".join(map(cache.__getitem__, parts)) for parts in split]
+    if any(c in text for c in _CONTEXTUAL):
+        return [w.decode() for w in text.encode("utf-8", "replace").split()]
+    text = unicodedata.normalize("NFC", text).lower()
+    if not _SIGN_BEFORE_STOP.search(text):
+        text = text.replace(", ", " , ").replace(". ", " . ").replace(".\n", " .\n")
+    return text.split()
+
+
+class Encoder:
+    """Encodes texts for a tokenizer that lower-cases, drops white space and keeps letters,
+    digits and signs apart. Each different part is encoded once and its ids are remembered."""
+
+    def __init__(self, definition: str, kind: str) -> None:
+        self.tokenizer, self.kind = Tokenizer.from_str(definition), kind
+        # Parts of letters alone are already in the form that the model takes.
+        self.letters = Tokenizer.from_str(definition)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian numbers."""
+        split = [parts(t) for t in texts]
+        missing = set().union(*split).difference(self.recent)
+        if len(self.recent) + len(missing) > CACHE:
+            self.recent, self.older = {}, self.recent
+            missing = set().union(*split)
+        self.recent.update((p, self.older[p]) for p in missing if p in self.older)
+        fresh = missing.difference(self.older)
+        ready = {p for p in fresh if p.isalpha() and p.islower() and unicodedata.is_normalized("NFC", p)}
+        self._remember(self.letters, list(ready))
+        self._remember(self.tokenizer, list(fresh - ready))
+        return [b"".join(map(self.recent.__getitem__, p)) for p in split]
+
+    def _remember(self, tokenizer: Tokenizer, fresh: list[str]) -> None:
+        for at in range(0, len(fresh), 4096):
+            block = fresh[at : at + 4096]
+            found = tokenizer.encode_batch_fast(block, add_special_tokens=False)
+            self.recent.update(zip(block, (np.array(e.ids, dtype=self.kind).tobytes() for e in found), strict=True))
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str, kind: str) -> Encoder:
+    """One encoder per Python worker, so tasks find the parts of earlier ones."""
+    return Encoder(definition, kind)
 
 
 def tokenise(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
@@ -107,12 +155,12 @@ def tokenise(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col
     kind = _kind(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, cache, end = Tokenizer.from_str(tokenizer), {}, np.array([end_id], kind).tobytes()
+        encoder, end = _encoder(tokenizer, kind), np.array([end_id], kind).tobytes()
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
-                ids = [i + end for i in encode(texts, own, cache, kind)]
+                ids = [i + end for i in encoder.encode(texts)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[id_col, "ids"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
