@@ -124,6 +124,10 @@ class _Reader(HTMLParser):
             if self.open[at].tag in _CONTAINERS and tag not in _CONTAINERS:
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![`` starts a comment in HTML, whatever follows."""
+        return self.parse_bogus_comment(i, report)
+
     def dropped(self) -> bool:
         return bool(self.open) and self.open[-1].dropped
 
@@ -194,5 +198,5 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     def run(pages: pd.Series) -> pd.Series:
         return pages.map(main_text, na_action=None)
 
-    found = pages.withColumn("text", run(html_col))
-    return found.withColumn("n_chars", F.length("text").cast("long")).drop(*({html_col} - {"text"}))
+    found = pages.withColumn("_main", run(html_col)).drop(html_col, "text").withColumnRenamed("_main", "text")
+    return found.withColumn("n_chars", F.length("text").cast("long"))

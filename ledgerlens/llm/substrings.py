@@ -22,8 +22,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from ledgerlens.llm.common import store
 
-# A unit starts at a capital that follows white space, and after a line end.
-_UNIT = re.compile(r"\n|\s(?=[^\W\d_a-zß-öø-ÿ])")
+# A unit starts after a line end or sentence end, and at a capital that follows white space.
+_UNIT = re.compile(r"\n|(?<=[.!?])\s|\s(?=[^\W\d_a-zß-öø-ÿ])")
 
 
 class Unit(NamedTuple):
