@@ -1,9 +1,10 @@
 """Dense numbering of distinct keys without a single-partition window.
 
 ``row_number()`` over a window with no partition moves every row into one
-task.  Here the keys are range-partitioned and sorted, each row takes its
-position inside its partition, and a prefix sum over the per-partition row
-counts (one small row per partition) turns positions into global numbers.
+task.  Here keys are grouped by their first characters, which keeps their
+order: a key's number is its position in its group plus the number of keys in
+all groups before.  Only one row per group passes through a single task, and
+nothing depends on how rows happen to be partitioned.
 """
 
 from __future__ import annotations
@@ -12,35 +13,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_keys(keys: DataFrame, key: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Number the distinct non-NULL values of ``key`` 1..K in ascending order.
+def number_keys(keys: DataFrame, key: str, out: str, lead: int = 6) -> DataFrame:
+    """Number the distinct non-NULL values of the text column ``key`` 1..K in ascending order.
 
-    ``keys`` must hold each value once.  Returns ``(key, out)``.
+    ``keys`` must hold each value once.  ``lead`` is the number of characters
+    that make a group.  Returns ``(key, out)``.
     """
-    spark = keys.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        keys.select(key)
-        .where(F.col(key).isNotNull())
-        .repartitionByRange(n, F.col(key))
-        .sortWithinPartitions(key)
-        .select(
-            key,
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
-    )
-    # Both branches below read the same range exchange, which the planner
-    # executes once, so partition boundaries agree between them.
-    sizes = ordered.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first_pos")
-    )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_part",
-        "_first_pos",
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-    )
-    return ordered.join(F.broadcast(offsets), "_part").select(
-        key, (F.col("_pos") - F.col("_first_pos") + F.col("_offset") + 1).cast("long").alias(out)
+    grouped = keys.where(F.col(key).isNotNull()).select(key, F.substring(key, 1, lead).alias("_lead"))
+    before = Window.orderBy("_lead").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = grouped.groupBy("_lead").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_lead", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    position = F.row_number().over(Window.partitionBy("_lead").orderBy(key))
+    return (
+        grouped.withColumn("_position", position)
+        .join(offsets, "_lead")
+        .select(key, (F.col("_position") + F.col("_offset")).cast("long").alias(out))
     )

@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_over
-from ledgerlens.plans import batch, batch_sql
+from ledgerlens.plans import batch
+from platform_days import assert_days_match
 
 HOT = "hot_platform_made_up_for_test"
 
@@ -62,9 +63,5 @@ def test_hot_platform_holds_a_third(spark, hot_base):
     assert 0.3 < share < 0.4
 
 
-@pytest.mark.parametrize(
-    "name", ["platform_daily_metrics", "platform_rolling_exact_recipients", "monthly_growth_report", "platform_reactivation_events"]
-)
-def test_matches_sql_with_hot_platform(spark, hot_base, name):
-    expected = duckdb_over(hot_base).sql(getattr(batch_sql, name.upper())).df()
-    assert_same_rows(getattr(batch, name)(spark, hot_base), expected, ordered=name == "monthly_growth_report")
+def test_lifecycle_with_hot_platform(spark, hot_base):
+    assert_days_match(spark, hot_base, batch)

@@ -8,7 +8,7 @@ from ledgerlens.functions.numbering import number_keys
 def test_numbers_are_dense_and_ordered(spark):
     keys = spark.range(0, 5000).select(F.concat(F.lit("id_"), F.sha1(F.col("id").cast("string"))).alias("k"))
     keys = keys.unionByName(spark.createDataFrame([(None,)], "k string")).repartition(13)
-    numbered = number_keys(keys, "k", "n", partitions=7).collect()
+    numbered = number_keys(keys, "k", "n").collect()
     got = sorted((r.n, r.k) for r in numbered)
     expected = sorted(r.k for r in keys.where(F.col("k").isNotNull()).collect())
     assert [n for n, _ in got] == list(range(1, 5001))
@@ -19,3 +19,13 @@ def test_single_key(spark):
     keys = spark.createDataFrame([("only",)], "k string")
     assert [tuple(r) for r in number_keys(keys, "k", "n").collect()] == [("only", 1)]
 
+
+
+def test_numbers_do_not_depend_on_reused_exchanges(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        keys = spark.range(0, 300_000).select(F.concat(F.lit("id_"), F.md5(F.col("id").cast("string"))).alias("k"))
+        found = number_keys(keys, "k", "n").agg(F.min("n"), F.max("n"), F.count_distinct("n")).first()
+        assert tuple(found) == (1, 300_000, 300_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
