@@ -49,29 +49,33 @@ def best_paths(messages: DataFrame) -> DataFrame:
     reaches, total = [reach], reach.count()
     while reach.where("up is not null").count() and len(reaches) <= total.bit_length():
         above = reach.select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("length").alias("steps"))
+        # Messages that have reached their root are done.
         reach = store(
-            reach.join(above, ["tree", "up"], "left").select(
+            reach.where("up is not null").join(above, ["tree", "up"], "left").select(
                 "tree",
                 "message",
                 # Below a missing message this stays as it is and never becomes NULL.
                 F.when(F.col("steps").isNull(), F.col("up")).otherwise(F.col("next")).alias("up"),
                 (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
                 (F.col("length") + F.coalesce("steps", F.lit(0))).alias("length"),
-            )
+            ).unionByName(reach.where("up is null"))
         )
         reaches.append(reach)
     parents = messages.where("parent is not null").select("tree", F.col("parent").alias("message")).distinct()
-    leaves = reach.where("up is null").join(parents, ["tree", "message"], "left_anti")
+    rooted = reach.where("up is null")
     rank = F.struct(-F.col("total"), -F.col("length"), "message")
-    best = leaves.groupBy("tree").agg(F.min_by(F.struct("message", "length"), rank).alias("leaf"))
-    # Every member of a path is a number of steps above its leaf: go there by powers of two.
-    path = best.select("tree", "leaf.*", F.explode(F.sequence(F.lit(0), F.col("leaf.length") - 1)).alias("steps"))
+    best = rooted.join(parents, ["tree", "message"], "left_anti").groupBy("tree")
+    best = store(best.agg(F.min_by(F.struct("message", "length"), rank).alias("leaf"), F.count(F.lit(1)).alias("leaves")))
+    # A tree with one leaf is a single path.
+    single = rooted.join(best.where("leaves = 1"), "tree").select("tree", "message", (F.col("length") - 1).alias("depth"))
+    # In the others, every member of the path is a number of steps above the leaf: go there by powers of two.
+    path = best.where("leaves > 1").select("tree", "leaf.*", F.explode(F.sequence(F.lit(0), F.col("leaf.length") - 1)).alias("steps"))
     path = path.withColumn("depth", F.col("length") - 1 - F.col("steps"))
     for power in reversed(range(len(reaches))):
         jump = reaches[power].select("tree", "message", "up")
         moved = F.when(F.col("steps").bitwiseAND(F.lit(1 << power)) > 0, F.col("up")).otherwise(F.col("message"))
         path = path.join(jump, ["tree", "message"]).select("tree", moved.alias("message"), "steps", "depth")
-    return path.select("tree", "message", "depth")
+    return single.unionByName(path.select("tree", "message", "depth"))
 
 
 def conversation_trees(conversations: DataFrame) -> DataFrame:
