@@ -172,7 +172,7 @@ def _hannan_rissanen(z: np.ndarray, p: int, q: int, seasonal: int, score_from: i
 def _mean_model(y: np.ndarray, weekday: np.ndarray, holiday: np.ndarray) -> Model:
     level = float(np.mean(y)) if len(y) else 0.0
     sigma2 = float(np.var(y, ddof=1)) if len(y) > 1 else 0.0
-    scale = float(np.max(np.abs(y))) if len(y) else 0.0
+    scale = max(float(np.max(y)), 0.0) if len(y) else 0.0
     return Model("mean", "MEAN", len(y), 0, [level] * SEASON, 0.0, sigma2=sigma2, scale=scale)
 
 
@@ -183,10 +183,11 @@ def fit(y: np.ndarray, weekday: np.ndarray, holiday: np.ndarray) -> Model:
     holiday = np.asarray(holiday, dtype=float)
     if len(y) < MIN_OBSERVATIONS:
         return _mean_model(y, weekday, holiday)
-    scale = float(np.max(np.abs(y)))
+    # Forecasts are bounded by the largest value, however large a refund was.
+    scale = max(float(np.max(y)), 0.0)
     effects, beta = _regression(y, weekday, holiday)
     e = y - effects[weekday] - beta * holiday
-    if float(np.max(np.abs(e))) <= 1e-9 * max(1.0, scale):
+    if float(np.max(np.abs(e))) <= 1e-9 * max(1.0, float(np.max(np.abs(y)))):
         return Model("arima", "ARIMA(0,0,0)", len(y), 0, effects.tolist(), beta, scale=scale)
     d = 1 if kpss_statistic(e) > KPSS_CRITICAL_5PCT else 0
     z = np.diff(e) if d else e
@@ -279,8 +280,10 @@ def forecast(model: Model, weekday: np.ndarray, holiday: np.ndarray, level: floa
     else:
         psi = psi_weights(ar, ma, model.d, h)
         variance = model.sigma2 * np.cumsum(psi**2)
-    if model.method != "mean" and h and np.max(np.abs(point)) > DIVERGENCE_FACTOR * max(model.scale, 1.0):
+    bound = DIVERGENCE_FACTOR * max(model.scale, 1.0)
+    if model.method != "mean" and h and np.max(np.abs(point)) > bound:
         return forecast(seasonal_fallback(model), weekday, holiday, level)
+    point = np.minimum(point, bound)
     width = NormalDist().inv_cdf(0.5 + level / 2.0) * np.sqrt(np.maximum(variance, 0.0))
     lower = np.maximum(point - width, 0.0)
     upper = np.maximum(point + width, 0.0)

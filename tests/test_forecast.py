@@ -139,3 +139,14 @@ def test_industry_backtest_scores_the_held_out_days(spark, sf001):
         got = scores[r.platform_industry]
         assert (got.points, got.actual_total) == (28, r.total) == (r.n, r.total)
         assert 0.0 <= got.coverage_90 <= 1.0 and got.mae >= 0.0
+
+
+def test_one_huge_refund_does_not_lift_the_forecast():
+    days = np.arange(365)
+    for refund_day in (40, 185, 364):
+        for holidays in (days % 50 == 0, days == refund_day):
+            series = 60.0 + 40.0 * np.sin(days / 3.0)
+            series[refund_day] = -1_000_000.0
+            model = arima.fit(series, days % 7, holidays.astype(float))
+            point, lower, upper = arima.forecast(model, days % 7, (days % 30 == 0).astype(float), 0.9)
+            assert point.max() <= 10 * series.max() and (lower <= point).all() and (point <= upper).all()
