@@ -12,7 +12,9 @@ once.  The differencing order ``d`` is chosen by the KPSS test, the orders
 regression of Hannan and Rissanen, which needs no numerical optimiser.
 Candidates whose AR part is not stationary or whose MA part is not
 invertible are rejected, so forecasts over long horizons stay bounded.
-Prediction intervals come from the psi weights of the fitted model.
+Prediction intervals combine the psi weights of the fitted model with the
+observed sizes of its one-step errors, so they hold for errors that are not
+normal too. A series too short for weekday effects gets a common level.
 
 These functions work on one series held as NumPy arrays; Spark runs them
 once per series key inside grouped pandas functions.
@@ -21,13 +23,13 @@ once per series key inside grouped pandas functions.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from statistics import NormalDist
 
 import numpy as np
 
 KPSS_CRITICAL_5PCT = 0.463
 HOLIDAY_SHRINK = 2.0
-MIN_OBSERVATIONS = 21
+# Levels at which the sizes of the one-step errors are kept for the intervals.
+ERROR_LEVELS = [i / 20 for i in range(21)]
 AR_ORDERS = (0, 1, 2, 3)
 MA_ORDERS = (0, 1, 2)
 SEASONAL_AR = (0, 1)
@@ -45,7 +47,7 @@ class Model:
     holiday_effect: float
     ar: list[float] = field(default_factory=list)
     ma: list[float] = field(default_factory=list)
-    sigma2: float = 0.0
+    error_sizes: list[float] = field(default_factory=lambda: [0.0] * len(ERROR_LEVELS))
     z_tail: list[float] = field(default_factory=list)
     eps_tail: list[float] = field(default_factory=list)
     last_level: float = 0.0
@@ -169,30 +171,37 @@ def _hannan_rissanen(z: np.ndarray, p: int, q: int, seasonal: int, score_from: i
     return ar, ma, sigma2, eps, aicc
 
 
-def _mean_model(y: np.ndarray, weekday: np.ndarray, holiday: np.ndarray) -> Model:
-    level = float(np.mean(y)) if len(y) else 0.0
-    sigma2 = float(np.var(y, ddof=1)) if len(y) > 1 else 0.0
-    scale = max(float(np.max(y)), 0.0) if len(y) else 0.0
-    return Model("mean", "MEAN", len(y), 0, [level] * SEASON, 0.0, sigma2=sigma2, scale=scale)
+def _error_sizes(errors: np.ndarray, parameters: int) -> list[float]:
+    """Quantiles of the absolute errors, widened for the fitted parameters."""
+    n = len(errors)
+    widened = np.sqrt(n / max(n - parameters, 1))
+    return (np.quantile(np.abs(errors), ERROR_LEVELS) * widened).tolist()
 
 
-def fit(y: np.ndarray, weekday: np.ndarray, holiday: np.ndarray) -> Model:
-    """Fit the model to one series ordered by day."""
+def fit(y: np.ndarray, weekday: np.ndarray, holiday: np.ndarray, removed: np.ndarray | None = None) -> Model:
+    """Fit the model to one series ordered by day.
+
+    ``removed`` is what was taken off each day to clean the series of spikes. It
+    counts as error, so that days like these have their share in the intervals.
+    """
     y = np.asarray(y, dtype=float)
     weekday = np.asarray(weekday, dtype=int)
     holiday = np.asarray(holiday, dtype=float)
-    if len(y) < MIN_OBSERVATIONS:
-        return _mean_model(y, weekday, holiday)
     # Forecasts are bounded by the largest value, however large a refund was.
     scale = max(float(np.max(y)), 0.0)
-    effects, beta = _regression(y, weekday, holiday)
+    if len(y) >= 2 * SEASON:
+        effects, beta = _regression(y, weekday, holiday)
+    else:
+        effects, beta = np.full(SEASON, np.mean(y)), 0.0
     e = y - effects[weekday] - beta * holiday
+    removed = np.zeros(len(y)) if removed is None else removed
     if float(np.max(np.abs(e))) <= 1e-9 * max(1.0, float(np.max(np.abs(y)))):
         return Model("arima", "ARIMA(0,0,0)", len(y), 0, effects.tolist(), beta, scale=scale)
     d = 1 if kpss_statistic(e) > KPSS_CRITICAL_5PCT else 0
     z = np.diff(e) if d else e
     best = None
     score_from = _long_ar_order(len(z), max(AR_ORDERS), max(MA_ORDERS)) + max(MA_ORDERS) + SEASON
+    score_from = min(score_from, len(z) // 2)
     for p in AR_ORDERS:
         for q in MA_ORDERS:
             for seasonal in SEASONAL_AR:
@@ -200,8 +209,8 @@ def fit(y: np.ndarray, weekday: np.ndarray, holiday: np.ndarray) -> Model:
                 if found is not None and (best is None or found[4] < best[0][4]):
                     best = (found, (p, q, seasonal))
     if best is None:
-        return _mean_model(y, weekday, holiday)
-    (ar, ma, sigma2, eps, _), (p, q, seasonal) = best
+        return Model("mean", "WEEKDAY", len(y), 0, effects.tolist(), beta, error_sizes=_error_sizes(e + removed, 1), scale=scale)
+    (ar, ma, _, eps, _), (p, q, seasonal) = best
     spec = f"ARIMA({p},{d},{q})({seasonal},0,0)[{SEASON}]"
     tail = max(len(ar), 1)
     return Model(
@@ -213,7 +222,7 @@ def fit(y: np.ndarray, weekday: np.ndarray, holiday: np.ndarray) -> Model:
         beta,
         ar.tolist(),
         ma.tolist(),
-        sigma2,
+        _error_sizes((eps + removed[d:])[score_from:], np.count_nonzero(ar) + len(ma) + len(set(effects)) + 1),
         z[-tail:].tolist(),
         eps[-len(ma):].tolist() if len(ma) else [],
         float(e[-1]),
@@ -240,7 +249,7 @@ def psi_weights(ar: np.ndarray, ma: np.ndarray, d: int, count: int) -> np.ndarra
 def seasonal_fallback(model: Model) -> Model:
     """The weekday and holiday part of a model alone, with its noise level."""
     return Model("mean", "WEEKDAY", model.n_obs, 0, model.weekday_effects, model.holiday_effect,
-                 sigma2=model.sigma2, scale=model.scale)
+                 error_sizes=model.error_sizes, scale=model.scale)
 
 
 def forecast(model: Model, weekday: np.ndarray, holiday: np.ndarray, level: float):
@@ -273,18 +282,15 @@ def forecast(model: Model, weekday: np.ndarray, holiday: np.ndarray, level: floa
     base = np.asarray(model.weekday_effects)[weekday] + model.holiday_effect * holiday
     point = base + errors
     if model.method == "mean":
-        psi = np.zeros(h)
-        if h:
-            psi[0] = 1.0
-        variance = np.full(h, model.sigma2)
+        growth = np.ones(h)
     else:
         psi = psi_weights(ar, ma, model.d, h)
-        variance = model.sigma2 * np.cumsum(psi**2)
+        growth = np.sqrt(np.cumsum(psi**2))
     bound = DIVERGENCE_FACTOR * max(model.scale, 1.0)
     if model.method != "mean" and h and np.max(np.abs(point)) > bound:
         return forecast(seasonal_fallback(model), weekday, holiday, level)
     point = np.minimum(point, bound)
-    width = NormalDist().inv_cdf(0.5 + level / 2.0) * np.sqrt(np.maximum(variance, 0.0))
+    width = np.interp(level, ERROR_LEVELS, model.error_sizes) * growth
     lower = np.maximum(point - width, 0.0)
     upper = np.maximum(point + width, 0.0)
     return np.maximum(point, 0.0), lower, upper

@@ -15,28 +15,31 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlens.functions import arima
+from ledgerlens.functions import arima, spikes
 from ledgerlens.functions.dates import date_lit, day_sequence
 
 MODEL_SCHEMA = (
     "series_key string, method string, spec string, n_obs long, last_date date, d int, "
     "weekday_effects array<double>, holiday_effect double, ar array<double>, ma array<double>, "
-    "sigma2 double, z_tail array<double>, eps_tail array<double>, last_level double, scale double"
+    "error_sizes array<double>, z_tail array<double>, eps_tail array<double>, last_level double, scale double"
 )
 FORECAST_SCHEMA = "series_key string, date date, h int, forecast double, lower double, upper double"
 _MODEL_FIELDS = [
     "method", "spec", "n_obs", "d", "weekday_effects", "holiday_effect", "ar", "ma",
-    "sigma2", "z_tail", "eps_tail", "last_level", "scale",
+    "error_sizes", "z_tail", "eps_tail", "last_level", "scale",
 ]
 
 cloudpickle.register_pickle_by_value(arima)
+cloudpickle.register_pickle_by_value(spikes)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -60,20 +63,38 @@ def _weekday(dates: pd.Series) -> np.ndarray:
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("date")
-    model = arima.fit(pdf["value"].to_numpy(dtype=float), _weekday(pdf["date"]), pdf["is_holiday"].to_numpy())
+    weekday, holiday = _weekday(pdf["date"]), pdf["is_holiday"].to_numpy()
+    values = pdf["value"].to_numpy(dtype=float)
+    _, cleaned = spikes.clean(values, weekday, holiday)
+    model = arima.fit(cleaned, weekday, holiday, values - cleaned)
     row = {"series_key": pdf["series_key"].iloc[0], "last_date": pd.to_datetime(pdf["date"]).max().date()}
     row.update({name: getattr(model, name) for name in _MODEL_FIELDS})
     return pd.DataFrame([row])
 
 
 def fit_models(series: DataFrame, key: str, holidays: DataFrame, value: str = "daily_amount") -> DataFrame:
-    """One model row per distinct ``key`` (NULL included) of a daily series."""
+    """One model row per distinct ``key`` (NULL included) of a daily series,
+    fitted after spikes and dips are replaced."""
     prepared = _flag_holidays(
         series.select(F.col(key).alias("series_key"), "date", F.col(value).cast("double").alias("value")), holidays
     )
     return prepared.groupBy("series_key").applyInPandas(_fit_group, MODEL_SCHEMA).withColumnRenamed("series_key", key)
 
 
+def _clean_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("date")
+    spike, cleaned = spikes.clean(pdf["daily_amount"].to_numpy(dtype=float), _weekday(pdf["date"]), pdf["is_holiday"].to_numpy())
+    return pdf.drop(columns="is_holiday").assign(is_spike=spike.astype("int32"), cleaned_amount=cleaned)
+
+
+def clean_series(series: DataFrame, keys: list[str], holidays: DataFrame) -> DataFrame:
+    """Flag the spikes and dips of daily series (``*keys, date, daily_amount``)
+    and add the amounts that the forecast models are fitted on."""
+    rows = series.select(*keys, "date", "daily_amount")
+    schema = T.StructType(rows.schema.fields + [T.StructField("is_spike", T.IntegerType()), T.StructField("cleaned_amount", T.DoubleType())])
+    return _flag_holidays(rows, holidays).groupBy(*keys).applyInPandas(_clean_group, schema)
+
+
 def _predictor(level: float):
     def predict(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("h")
@@ -121,7 +142,7 @@ def seasonal_mean_forecast(series: DataFrame, key: str, start: dt.date, horizon:
     ``m`` and ``s`` are the mean and sample standard deviation of the
     history on that weekday; the forecast is ``max(m, 0)`` and the bounds
     ``max(m -/+ z s, 0)``, in the series' units."""
-    z = arima.NormalDist().inv_cdf(0.5 + level / 2.0)
+    z = NormalDist().inv_cdf(0.5 + level / 2.0)
     stats = series.groupBy(F.col(key).alias("_key"), F.dayofweek("date").alias("_swd")).agg(
         F.avg("daily_amount").alias("_m"), F.stddev_samp("daily_amount").alias("_s")
     )

@@ -15,7 +15,8 @@ draws, not with the number of curves.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,20 @@ def draw_plan(spark: SparkSession, library: DataFrame, preset: ScenarioPreset, s
     )
 
 
+def slot_entrants(spark: SparkSession, library: DataFrame, preset: ScenarioPreset, seed: int) -> DataFrame:
+    """The entrants of ``draw_plan`` for every slot, active or not.
+
+    ``chance_draw`` tells at which active chances the slot is active, ``delayed``
+    whether its entrant waits.
+    """
+    always = draw_plan(spark, library, replace(preset, active_chance=1.0, delay_days=1), seed)
+    return always.select(
+        "preset", "trial", "slot", "start_day", "platform_number", "multiplier",
+        (F.col("delay") > 0).alias("delayed"),
+        hashed_uniform(seed, "preset", "trial", "slot", F.lit("active")).alias("chance_draw"),
+    )
+
+
 def entrant_series(draws: DataFrame, library: DataFrame, horizon: int = 365, keep_zero_days: bool = True) -> DataFrame:
     """Daily amount each active draw contributes: curve day ``c`` lands on
     day ``c + start_day + delay`` scaled by the multiplier, up to the horizon.
@@ -222,6 +237,56 @@ def box_stats(medians: DataFrame, whisker: float = 1.5, notch: float = 1.57) ->
     )
 
 
+def sensitivity_medians(
+    draws: DataFrame, library: DataFrame, baseline: DataFrame, chances: Sequence[int], delays: Sequence[int], horizon: int = 365
+) -> DataFrame:
+    """``(preset, trial, active_percent, delay_days, median_daily_amount)`` for
+    every pair of an active chance in percent and a delay in days.
+
+    ``draws`` describes an entrant for every slot, active or not, with
+    ``chance_draw`` in [0, 1) and ``delayed``. All pairs reuse these entrants and
+    are summed side by side in one aggregation, so they differ by their
+    assumptions alone, and the curves are joined once.
+    """
+    pairs = [(chance, delay) for chance in chances for delay in delays]
+    wait = F.when(F.col("delayed"), F.array(*map(F.lit, delays))).otherwise(F.array(F.lit(None).cast("int")))
+    entrants = (
+        draws.where(F.col("chance_draw") < max(chances) / 100)
+        .select("preset", "trial", "chance_draw", "platform_number", "multiplier", "start_day", F.explode(wait).alias("_wait"))
+        .join(library.where(F.col("daily_amount") != 0), ["preset", "platform_number"])
+        .withColumn("day_of_year", F.col("day_of_year") + F.col("start_day") + F.coalesce("_wait", F.lit(0)))
+        .where(F.col("day_of_year") <= horizon)
+        .select("preset", "trial", "day_of_year", "chance_draw", "_wait", (F.col("multiplier") * F.col("daily_amount")).alias("_amount"))
+    )
+    days = (
+        draws.select("preset", "trial")
+        .distinct()
+        .select("preset", "trial", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(horizon).cast("long"))).alias("day_of_year"))
+        # At most one amount per preset and day.
+        .join(F.broadcast(baseline.select("preset", "day_of_year", F.col("daily_amount").alias("_amount"))), ["preset", "day_of_year"], "left")
+    )
+
+    def total(chance: int, delay: int):
+        counted = F.col("chance_draw").isNull() | (
+            (F.col("chance_draw") < chance / 100) & (F.col("_wait").isNull() | (F.col("_wait") == delay))
+        )
+        return F.coalesce(F.sum(F.when(counted, F.col("_amount"))), F.lit(0.0))
+
+    totals = (
+        entrants.unionByName(days, allowMissingColumns=True)
+        .groupBy("preset", "trial", "day_of_year")
+        .agg(*[total(*pair).alias(f"_{n}") for n, pair in enumerate(pairs)])
+    )
+    medians = totals.groupBy("preset", "trial").agg(*[F.median(f"_{n}").alias(f"_{n}") for n in range(len(pairs))])
+    columns = [
+        F.struct(
+            F.lit(chance).alias("active_percent"), F.lit(delay).alias("delay_days"), F.col(f"_{n}").alias("median_daily_amount")
+        )
+        for n, (chance, delay) in enumerate(pairs)
+    ]
+    return medians.select("preset", "trial", F.inline(F.array(*columns)))
+
+
 def trial_breakdown(draws: DataFrame, library: DataFrame, horizon: int = 365) -> DataFrame:
     """Zero-filled daily contribution of every slot of each preset's last trial."""
     last = draws.groupBy("preset").agg(F.max("trial").alias("trial"))

@@ -25,8 +25,10 @@ def dataset_tag(base: str) -> str:
 
 
 def store(spark: SparkSession, base: str) -> TableStore:
-    """Table store of the derived tables of one dataset folder."""
-    return TableStore(spark, f"{warehouse_root(spark)}/{dataset_tag(base)}")
+    """Table store of the derived tables of one dataset folder, which SQL reads
+    as ``ledgerlens_<dataset>.<table>``."""
+    tag = dataset_tag(base)
+    return TableStore(spark, f"{warehouse_root(spark)}/{tag}", "ledgerlens_" + re.sub(r"\W", "_", tag).lower())
 
 
 def enriched(spark: SparkSession, base: str, rules: LifecycleRules = DEFAULT_RULES, payouts: DataFrame | None = None) -> DataFrame:

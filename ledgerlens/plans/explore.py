@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.config import DEFAULT_PERIOD
 from ledgerlens.operators import explore as X
 from ledgerlens.operators import quality as Q
+from ledgerlens.operators.merchants import resolve_merchants
+from ledgerlens.operators.restatement import monthly_volume_as_known as volume_as_known
+from ledgerlens.operators.stop_risk import platform_stop_risk as stop_risk
 from ledgerlens.plans.common import enriched, inputs, store
 
 
@@ -114,3 +120,20 @@ def unmatched_dimension_report(spark: SparkSession, base: str) -> DataFrame:
 def recipient_concentration_by_platform(spark: SparkSession, base: str) -> DataFrame:
     """Per platform and month: largest recipient's share and Herfindahl index."""
     return X.recipient_concentration_by_platform(inputs(spark, base).payouts)
+
+
+def merchants_resolved(spark: SparkSession, base: str) -> DataFrame:
+    """One row per merchant with a single industry and country; stored."""
+    t = inputs(spark, base)
+    return store(spark, base).replace(resolve_merchants(t.industries, t.countries), "merchants_resolved")
+
+
+def monthly_volume_as_known(spark: SparkSession, base: str) -> DataFrame:
+    """Each month's volume as it was known at every later month end."""
+    return volume_as_known(inputs(spark, base).payouts)
+
+
+def platform_stop_risk(spark: SparkSession, base: str) -> DataFrame:
+    """How likely active platforms are to stop next month, from mid-year on."""
+    year = DEFAULT_PERIOD.end.year
+    return stop_risk(inputs(spark, base).payouts, dt.date(year, 6, 30), DEFAULT_PERIOD.end)

@@ -185,3 +185,46 @@ SELECT platform_id, month, COUNT(*) AS recipients, CAST(SUM(a) AS BIGINT) AS amo
        SUM(CAST(a AS DOUBLE) * CAST(a AS DOUBLE)) / (CAST(SUM(a) AS DOUBLE) * CAST(SUM(a) AS DOUBLE)) AS hhi
 FROM ranked GROUP BY 1, 2
 """
+
+MERCHANTS_RESOLVED = r"""
+WITH labels AS (
+  SELECT 'industry' AS kind, merchant_id, industry AS label FROM industries
+  UNION ALL SELECT 'country', merchant_id, country FROM countries
+), rows AS (
+  SELECT kind, lower(trim(merchant_id, e' \t\r\n')) AS merchant_id, NULLIF(trim(label, e' \t\r\n'), '') AS spelling
+  FROM labels WHERE merchant_id IS NOT NULL
+), spellings AS (
+  SELECT kind, lower(spelling) AS label, spelling FROM rows WHERE spelling IS NOT NULL
+  GROUP BY kind, lower(spelling), spelling
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY kind, lower(spelling) ORDER BY COUNT(*) DESC, spelling) = 1
+), votes AS (
+  SELECT kind, merchant_id, lower(spelling) AS label, COUNT(*) AS n FROM rows WHERE spelling IS NOT NULL GROUP BY ALL
+), winners AS (
+  SELECT kind, merchant_id, label, COUNT(*) OVER (PARTITION BY kind, merchant_id) AS labels FROM votes
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY kind, merchant_id ORDER BY n DESC, label) = 1
+)
+SELECT m.merchant_id,
+       MAX(CASE WHEN w.kind = 'industry' THEN s.spelling END) AS industry,
+       MAX(CASE WHEN w.kind = 'country' THEN s.spelling END) AS country,
+       COALESCE(MAX(w.labels), 0) > 1 AS has_conflict
+FROM (SELECT DISTINCT merchant_id FROM rows) m
+LEFT JOIN winners w USING (merchant_id)
+LEFT JOIN spellings s ON s.kind = w.kind AND s.label = w.label
+GROUP BY m.merchant_id
+"""
+
+MONTHLY_VOLUME_AS_KNOWN = f"""
+WITH once AS (
+  SELECT DISTINCT payout_id, CAST({_MONTH} AS DATE) AS month, amount, {_day("received_at")} AS received
+  FROM payouts WHERE date IS NOT NULL
+), ends AS (
+  SELECT DISTINCT last_day(CAST(range AS DATE)) AS as_of
+  FROM range((SELECT CAST(MIN(month) AS TIMESTAMP) FROM once), (SELECT CAST(MAX(received) + 1 AS TIMESTAMP) FROM once), INTERVAL 1 DAY)
+), known AS (
+  SELECT m.month, e.as_of,
+         (SELECT COUNT(*) FROM once o WHERE o.month = m.month AND o.received <= e.as_of) AS payouts,
+         (SELECT CAST(COALESCE(SUM(o.amount), 0) AS BIGINT) FROM once o WHERE o.month = m.month AND o.received <= e.as_of) AS amount
+  FROM (SELECT DISTINCT month FROM once) m JOIN ends e ON e.as_of >= m.month
+)
+SELECT *, amount - LAG(amount) OVER (PARTITION BY month ORDER BY as_of) AS amount_change FROM known
+"""

@@ -4,8 +4,9 @@ projections that add a forecast baseline."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_PERIOD
@@ -20,6 +21,8 @@ COUNTRY_LEVEL = 0.8
 INDUSTRY_HORIZON = 365
 INDUSTRY_LEVEL = 0.9
 BACKTEST_DAYS = 28
+# Delays of late entrants that the sensitivity report compares, in days.
+SENSITIVITY_DELAYS = (0, 45, 90)
 
 
 def _holidays(spark: SparkSession, base: str) -> DataFrame:
@@ -34,6 +37,15 @@ def _industry_series(spark: SparkSession, base: str) -> DataFrame:
     return S.industry_daily_series(enriched(spark, base))
 
 
+def forecast_input_cleaned(spark: SparkSession, base: str) -> DataFrame:
+    """The country and industry series with their spikes and dips flagged, and
+    the amounts that the forecast models are fitted on instead."""
+    country = _country_series(spark, base).withColumnRenamed("recipient_country", "series_key")
+    industry = _industry_series(spark, base).withColumnRenamed("platform_industry", "series_key")
+    both = country.withColumn("series", F.lit("country")).unionByName(industry.withColumn("series", F.lit("industry")))
+    return FC.clean_series(both, ["series", "series_key"], _holidays(spark, base))
+
+
 def country_forecast_models(spark: SparkSession, base: str) -> DataFrame:
     """Fit and store one model per recipient country."""
     models = FC.fit_models(_country_series(spark, base), "recipient_country", _holidays(spark, base))
@@ -132,9 +144,14 @@ def holiday_effect_by_country(spark: SparkSession, base: str) -> DataFrame:
     return FC.holiday_effect(_country_series(spark, base), "recipient_country", calendar)
 
 
+def _preset_industries(spark: SparkSession) -> DataFrame:
+    presets = [(p.name, p.baseline_industry) for p in SC.PRESETS.values() if p.baseline_industry]
+    return spark.createDataFrame(presets, "preset string, platform_industry string")
+
+
 def _baseline(spark: SparkSession, base: str) -> DataFrame:
     presets = [(p.name, p.baseline_industry) for p in SC.PRESETS.values() if p.baseline_industry]
-    mapping = spark.createDataFrame(presets, "preset string, platform_industry string")
+    mapping = _preset_industries(spark)
     # Only the presets' own industries are fitted; the filter is applied to
     # the series, before the grouped model fit, so no other model is built.
     series = _industry_series(spark, base).where(F.col("platform_industry").isin(sorted({i for _, i in presets})))
@@ -160,3 +177,63 @@ def scenario_food_beverage(spark: SparkSession, base: str, seed: int = DEFAULT_S
     """Food & Beverage projection with its forecast baseline: quartiles of trial medians."""
     baseline = _baseline(spark, base).where(F.col("preset") == SC.FOOD_BEVERAGE.name)
     return projection(spark, base, SC.FOOD_BEVERAGE, seed, baseline)
+
+
+def _stored_projection_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Refresh the curve tables and the industry forecast, then read the curve
+    library and the baselines from them by name."""
+    tables = store(spark, base)
+    facts = tables.replace(enriched(spark, base), "payouts_enriched")
+    tables.write(S.education_curves(facts), "education_curves")
+    tables.write(S.food_beverage_curves(facts), "food_beverage_curves")
+    tables.write(S.hospitality_curves(facts), "hospitality_curves")
+    tables.write(S.industry_daily_series(facts), "industry_daily_series")
+    holidays = _holidays(spark, base)
+    models = tables.replace(FC.fit_models(tables.read("industry_daily_series"), "platform_industry", holidays), "industry_forecast_models")
+    predicted = FC.forecast(models, "platform_industry", holidays, INDUSTRY_HORIZON, INDUSTRY_LEVEL)
+    tables.write(
+        predicted.select(F.col("h").cast("long").alias("day_of_year"), "platform_industry", F.col("forecast").alias("daily_amount")),
+        "industry_forecast_365d",
+    )
+    library = SC.curve_library({preset: spark.table(tables.sql_name(f"{preset}_curves")) for preset in SC.PRESETS})
+    forecasts = spark.table(tables.sql_name("industry_forecast_365d"))
+    baseline = forecasts.join(F.broadcast(_preset_industries(spark)), "platform_industry").select("preset", "day_of_year", "daily_amount")
+    return library, baseline
+
+
+def projection_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Box plot numbers of all whole projections over the stored draws, baseline
+    included; every trial's median is stored."""
+    library, baseline = _stored_projection_tables(spark, base)
+    totals = SC.daily_totals(inputs(spark, base).scenario_draws, library, baseline)
+    medians = store(spark, base).replace(SC.trial_medians(totals), "projection_trial_medians")
+    trials = medians.groupBy("preset").agg(F.count(F.lit(1)).alias("trials"))
+    stats = SC.box_stats(medians)
+    return trials.join(stats, "preset").select("preset", "trials", *stats.columns[1:])
+
+
+def scenario_sensitivity(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Quartiles of each whole projection under other active chances and delays,
+    and how far they move its median from that of the preset's own assumptions."""
+    library, baseline = _stored_projection_tables(spark, base)
+    presets = list(SC.PRESETS.values())
+    chances = sorted({round(100 * p.active_chance) for p in presets})
+    plans = [SC.slot_entrants(spark, library, p, seed) for p in presets]
+    medians = SC.sensitivity_medians(reduce(DataFrame.unionByName, plans), library, baseline, chances, SENSITIVITY_DELAYS)
+    own = reduce(
+        Column.__or__,
+        [
+            (F.col("preset") == p.name) & (F.col("active_percent") == round(100 * p.active_chance)) & (F.col("delay_days") == p.delay_days)
+            for p in presets
+        ],
+    )
+    q = F.percentile("median_daily_amount", [0.25, 0.5, 0.75])
+    return (
+        medians.groupBy("preset", "active_percent", "delay_days")
+        .agg(F.count(F.lit(1)).alias("trials"), q.alias("_q"))
+        .select(
+            "preset", "active_percent", "delay_days", "trials",
+            F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"),
+        )
+        .withColumn("median_change", F.col("median") - F.max(F.when(own, F.col("median"))).over(Window.partitionBy("preset")))
+    )

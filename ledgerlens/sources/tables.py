@@ -4,8 +4,10 @@ A derived table is stored as a series of immutable snapshot folders,
 ``<root>/<name>/snap-<stamp>-<token>``.  Spark's file committer writes
 ``_SUCCESS`` only after every task has committed, so a reader that takes the
 newest snapshot holding ``_SUCCESS`` never sees a partial table, and a job
-that fails or is rerun simply leaves an unused folder behind.  Nothing is
-deleted; pruning old snapshots is left to the storage retention policy.
+that fails or is rerun simply leaves an unused folder behind.  Given a database,
+the store also keeps a view of each table's newest snapshot there, so that SQL can
+read the table by name.  Nothing is deleted: ``superseded`` lists the folders
+that a retention job may remove.
 """
 
 from __future__ import annotations
@@ -63,9 +65,10 @@ class InputTables:
 class TableStore:
     """Snapshot-per-write table store under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
 
     def _fs_and_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -86,6 +89,14 @@ class TableStore:
                     found.append(child.toString())
         return sorted(found)
 
+    def superseded(self, name: str, keep: int = 1) -> list[str]:
+        """Committed snapshots of ``name`` older than the newest ``keep``."""
+        return self.snapshots(name)[: -max(keep, 1)]
+
+    def sql_name(self, name: str) -> str:
+        """The name under which SQL reads table ``name``."""
+        return f"`{self.database}`.`{name}`"
+
     def latest(self, name: str) -> str | None:
         found = self.snapshots(name)
         return found[-1] if found else None
@@ -98,6 +109,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if self.database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS SELECT * FROM parquet.`{path}`")
         return path
 
     def read(self, name: str) -> DataFrame:

@@ -22,11 +22,19 @@ from ledgerlens.sources.tables import InputTables, path_exists
 from ledgerlens.streaming.store import (
     overwrite_partitions,
     payout_stream,
-    platform_bucket,
     restrict,
     touched_partitions,
 )
 
+# Tables of the enriched payouts, one partition per micro-batch.
+ID_SCHEMA = "payout_id bigint, epoch int"
+EVENT_SCHEMA = "platform_id string, has_early int, epoch int"
+ENRICHED_SCHEMA = (
+    "payout_id bigint, date timestamp, platform_id string, recipient_id string, count bigint, amount bigint, "
+    "received_at timestamp, recipient_industry string, recipient_country string, platform_industry string, "
+    "platform_country string, is_refund int, day_of_week int, new_platform int, epoch int"
+)
+
 
 def _earlier(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
     if not path_exists(spark, path):
@@ -66,12 +74,14 @@ class EnrichedMaintainer:
     """Keep the enriched payout table equal to the enrichment of every
     distinct payout received so far.
 
-    Per micro-batch: new payouts are those whose id has not been stored by an
-    earlier micro-batch (looked up only in the days they fall on); the
-    new-platform flag combines each platform's earlier flag events with the
-    batch; platforms whose first pre-cutoff row arrives late have their
-    earlier rows rewritten with the flag turned off.  Dimension tables are
-    read whole on every micro-batch.
+    New payouts are those whose id no earlier micro-batch stored. When a late
+    payout turns the new-platform flag of a platform off, that platform's
+    earlier rows are written again with the new flag, and ``read`` leaves out
+    the old versions: a flag is only ever turned off, so those are the rows of
+    such a platform that still have it on. Each micro-batch writes its own
+    partitions and reads those of earlier ones, which never change. So a stop
+    at any moment loses nothing, and a replay gives the same tables.
+    Dimension tables are read whole on every micro-batch.
     """
 
     base: str
@@ -90,57 +100,58 @@ class EnrichedMaintainer:
     def target(self) -> str:
         return f"{self.root}/enriched"
 
+    def _stored(self, spark: SparkSession, table: str, schema: str, epoch_id: int | None = None) -> DataFrame:
+        """A table's rows of micro-batches before ``epoch_id``; none before the first."""
+        if not path_exists(spark, table):
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(schema).parquet(table)
+        return rows if epoch_id is None else rows.where(F.col("epoch") < epoch_id)
+
+    def _flags(self, spark: SparkSession, epoch_id: int | None = None) -> DataFrame:
+        """``(platform_id, prior_early)``: whether a platform was seen before the cutoff."""
+        events = self._stored(spark, self.events, EVENT_SCHEMA, epoch_id)
+        return events.groupBy("platform_id").agg(F.max("has_early").alias("prior_early"))
+
+    def _current(self, rows: DataFrame, flags: DataFrame) -> DataFrame:
+        """``rows`` without old versions."""
+        early = flags.where("prior_early = 1").select(F.col("platform_id").alias("_early"))
+        outdated = rows["platform_id"].eqNullSafe(early["_early"]) & (rows["new_platform"] == 1)
+        return rows.join(early, outdated, "left_anti")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The enriched payouts received so far."""
+        return self._current(self._stored(spark, self.target, ENRICHED_SCHEMA), self._flags(spark)).drop("epoch")
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         dims = InputTables(spark, self.base)
-        rows = batch.select(*PAYOUT_COLUMNS).dropDuplicates(["payout_id"]).withColumn("day", utc_day("date"))
-        earlier_ids = _earlier(spark, self.ids, epoch_id)
-        if earlier_ids is not None:
-            known = restrict(earlier_ids, ["day"], touched_partitions(rows, ["day"])).select("payout_id")
-            rows = rows.join(known, "payout_id", "left_anti")
-        rows = rows.persist()
-
-        early = F.when(F.col("day") < date_lit(self.rules.new_platform_cutoff), 1).otherwise(0)
+        rows = batch.select(*PAYOUT_COLUMNS).dropDuplicates(["payout_id"])
+        known = self._stored(spark, self.ids, ID_SCHEMA, epoch_id).select("payout_id")
+        rows = rows.join(known, "payout_id", "left_anti").persist()
+
+        early = F.when(utc_day("date") < date_lit(self.rules.new_platform_cutoff), 1).otherwise(0)
         batch_events = rows.groupBy("platform_id").agg(F.max(early).alias("has_early"))
-        prior_events = _earlier(spark, self.events, epoch_id)
-        if prior_events is not None:
-            prior = prior_events.groupBy("platform_id").agg(F.max("has_early").alias("prior_early"))
-        else:
-            prior = spark.createDataFrame([], "platform_id string, prior_early int")
+        prior = self._flags(spark, epoch_id)
         combined = batch_events.join(prior, batch_events["platform_id"].eqNullSafe(prior["platform_id"]), "left").select(
             batch_events["platform_id"],
             (1 - F.greatest(F.col("has_early"), F.coalesce(F.col("prior_early"), F.lit(0)))).cast("int").alias("new_platform"),
             ((F.col("prior_early") == 0) & (F.col("has_early") == 1)).alias("_flipped"),
         ).persist()
 
-        flipped = combined.where(F.col("_flipped")).select("platform_id")
-        target_earlier = _earlier(spark, self.target, epoch_id)
-        if target_earlier is not None and flipped.count() > 0:
-            buckets = [(b,) for (b,) in flipped.select(platform_bucket().alias("b")).distinct().collect()]
-            stale = restrict(target_earlier, ["bucket"], buckets)
-            hit = stale.join(
-                flipped.withColumn("_flip", F.lit(True)).withColumnRenamed("platform_id", "_pid"),
-                stale["platform_id"].eqNullSafe(F.col("_pid")),
-                "left",
-            )
-            rewritten = hit.withColumn(
-                "new_platform", F.when(F.col("_flip"), F.lit(0)).otherwise(F.col("new_platform")).cast("int")
-            ).drop("_pid", "_flip")
-            staging = f"{self.root}/staging/epoch={epoch_id}"
-            rewritten.write.mode("overwrite").parquet(staging)
-            overwrite_partitions(spark.read.parquet(staging), self.target, ["bucket", "epoch"])
-
-        enriched = enrich_payouts(
-            rows.drop("day"), dims.industries, dims.countries, self.rules, platform_flags=combined.drop("_flipped")
-        )
-        overwrite_partitions(
-            enriched.withColumns({"bucket": platform_bucket(), "epoch": F.lit(epoch_id)}), self.target, ["bucket", "epoch"]
-        )
-        overwrite_partitions(rows.select("payout_id", "day", F.lit(epoch_id).alias("epoch")), self.ids, ["day", "epoch"])
-        overwrite_partitions(batch_events.withColumn("epoch", F.lit(epoch_id)), self.events, ["epoch"])
+        enriched = enrich_payouts(rows, dims.industries, dims.countries, self.rules, platform_flags=combined.drop("_flipped"))
+        flipped = combined.where("_flipped").select(F.col("platform_id").alias("_late"))
+        earlier = self._stored(spark, self.target, ENRICHED_SCHEMA, epoch_id).drop("epoch")
+        rewritten = earlier.join(flipped, earlier["platform_id"].eqNullSafe(flipped["_late"]), "left_semi")
+        self._write(enriched.unionByName(rewritten.withColumn("new_platform", F.lit(0))), self.target, epoch_id)
+        self._write(rows.select("payout_id"), self.ids, epoch_id)
+        self._write(batch_events, self.events, epoch_id)
         combined.unpersist()
         rows.unpersist()
 
+    def _write(self, rows: DataFrame, table: str, epoch_id: int) -> None:
+        """Replace the partition of one micro-batch, from as many tasks as hold its rows."""
+        rows.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
+
 
 def start_batches(
     spark: SparkSession, landing: str, handler, checkpoint: str, files_per_trigger: int = 30, available_now: bool = True

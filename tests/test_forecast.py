@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import arima
+from ledgerlens.functions import arima, spikes
 from ledgerlens.operators import forecast as FC
 
 START = dt.date(2018, 1, 1)
@@ -150,3 +150,53 @@ def test_one_huge_refund_does_not_lift_the_forecast():
             model = arima.fit(series, days % 7, holidays.astype(float))
             point, lower, upper = arima.forecast(model, days % 7, (days % 30 == 0).astype(float), 0.9)
             assert point.max() <= 10 * series.max() and (lower <= point).all() and (point <= upper).all()
+
+
+SERIES = {
+    "normal": lambda rng, n: 1000 + rng.normal(0, 50, n),
+    "skewed": lambda rng, n: rng.lognormal(7, 0.8, n),
+    "counts": lambda rng, n: rng.poisson(20, n) * 100.0,
+}
+
+
+@pytest.mark.parametrize("kind", SERIES)
+@pytest.mark.parametrize("freak_days", [0, 2])
+def test_intervals_hold_their_share_of_days(kind, freak_days):
+    rng = np.random.default_rng(7)
+    days, inside = weekdays(393), []
+    for _ in range(80):
+        y = SERIES[kind](rng, 393)
+        past = y[:365].copy()
+        past[rng.integers(365, size=freak_days)] = 40 * past.max()
+        _, cleaned = spikes.clean(past, days[:365], np.zeros(365))
+        model = arima.fit(cleaned, days[:365], np.zeros(365), past - cleaned)
+        _, low, high = arima.forecast(model, days[365:], np.zeros(28), 0.8)
+        inside.append(np.mean((y[365:] >= low) & (y[365:] <= high)))
+    assert 0.75 <= np.mean(inside) <= 0.85
+
+
+@pytest.mark.parametrize("pattern", [[0] * 7, [0, 0, 0, 0, 0, 0, 5], [700] * 7, [5, 9, 9, 9, 9, 20, 1], [0, 1, 2, 3, 4, 5, 1000]])
+def test_a_freak_day_in_a_regular_series_is_the_only_spike(pattern):
+    days = weekdays(365)
+    holidays = (np.arange(365) % 40 == 3).astype(float)
+    usual = np.array(pattern, float)[days]
+    assert not spikes.clean(usual, days, holidays)[0].any()
+    for day in (0, 1, 9, 100, 180, 200, 363, 364):
+        for freak in (20 * max(pattern) + 1, -20 * max(pattern) - 1):
+            y = usual.copy()
+            y[day] = freak
+            spike, cleaned = spikes.clean(y, days, holidays)
+            assert np.flatnonzero(spike).tolist() == [day]
+            assert cleaned == pytest.approx(usual)
+
+
+def test_spikes_are_few_and_do_not_depend_on_the_unit():
+    rng = np.random.default_rng(3)
+    days, holidays = weekdays(365), (np.arange(365) % 40 == 3).astype(float)
+    for share in (0.02, 0.08, 0.3, 1.0):
+        y = np.round(rng.lognormal(8, 2, 365)) * (rng.random(365) < share)
+        spike, cleaned = spikes.clean(y, days, holidays)
+        assert spike.sum() < 36.5
+        assert y[~spike].min() <= cleaned.min() and cleaned.max() <= y[~spike].max()
+        for factor in (3, 7, 1000):
+            assert (spikes.clean(factor * y, days, holidays)[0] == spike).all()
