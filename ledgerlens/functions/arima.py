@@ -26,14 +26,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+SEASON = 7
 KPSS_CRITICAL_5PCT = 0.463
 HOLIDAY_SHRINK = 2.0
 # Levels at which the sizes of the one-step errors are kept for the intervals.
 ERROR_LEVELS = [i / 20 for i in range(21)]
+# Errors grow with the business, so only those of the last weeks count.
+ERROR_DAYS = 8 * SEASON
 AR_ORDERS = (0, 1, 2, 3)
 MA_ORDERS = (0, 1, 2)
 SEASONAL_AR = (0, 1)
-SEASON = 7
 DIVERGENCE_FACTOR = 10.0
 
 
@@ -172,10 +174,10 @@ def _hannan_rissanen(z: np.ndarray, p: int, q: int, seasonal: int, score_from: i
 
 
 def _error_sizes(errors: np.ndarray, parameters: int) -> list[float]:
-    """Quantiles of the absolute errors, widened for the fitted parameters."""
-    n = len(errors)
-    widened = np.sqrt(n / max(n - parameters, 1))
-    return (np.quantile(np.abs(errors), ERROR_LEVELS) * widened).tolist()
+    """Quantiles of the latest absolute errors, widened for the fitted parameters."""
+    recent = np.abs(errors[-ERROR_DAYS:])
+    widened = np.sqrt(len(recent) / max(len(recent) - parameters, len(recent) / 2))
+    return (np.quantile(recent, ERROR_LEVELS) * widened).tolist()
 
 
 def fit(y: np.ndarray, weekday: np.ndarray, holiday: np.ndarray, removed: np.ndarray | None = None) -> Model:

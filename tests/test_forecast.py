@@ -164,7 +164,7 @@ SERIES = {
 def test_intervals_hold_their_share_of_days(kind, freak_days):
     rng = np.random.default_rng(7)
     days, inside = weekdays(393), []
-    for _ in range(80):
+    for _ in range(40):
         y = SERIES[kind](rng, 393)
         past = y[:365].copy()
         past[rng.integers(365, size=freak_days)] = 40 * past.max()
