@@ -12,7 +12,7 @@ blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 from math import comb
 
@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.sizing import broadcast_if_small
 from ledgerlens.llm.common import store
 from ledgerlens.llm.components import connected_components
 
@@ -29,6 +30,8 @@ from ledgerlens.llm.components import connected_components
 BLOCK = 1 << 20
 # Fingerprints per leading-bit pattern above which more leading bits are used.
 PER_PATTERN = 2_000_000
+# Bits by which a crowded pattern is split.
+SPLIT = 4
 
 
 def fingerprint(text: str | None, shingle: int, seed: int = 42) -> int:
@@ -104,13 +107,41 @@ def _meet(prints: np.ndarray, spare: np.ndarray, bits: int) -> Iterator[np.ndarr
     yield prints[pairs]
 
 
+def _spread(rows: DataFrame, lead: int, more: int, half: int) -> DataFrame:
+    """``rows(fingerprint, spare, pattern)`` once for each way to flip the next ``more`` bits after ``lead``.
+
+    ``spare`` is the number of flips a fingerprint has left and ``pattern`` the leading bits after those made.
+    """
+    moves = F.array(*[F.struct(F.lit(int(m)).cast("long").alias("mask"), F.lit(int(m).bit_count()).alias("flips")) for m in _flips(more, half)])
+    own = F.shiftrightunsigned("fingerprint", 64 - lead - more).bitwiseAND(F.lit((1 << more) - 1).cast("long"))
+    return rows.withColumn("move", F.explode(moves)).where("move.flips <= spare").select(
+        "fingerprint",
+        (F.col("spare") - F.col("move.flips")).alias("spare"),
+        F.shiftleft("pattern", more).bitwiseOR(own.bitwiseXOR(F.col("move.mask"))).alias("pattern"),
+    )
+
+
+def _links_within(routed: DataFrame, lead: int, max_bits: int) -> DataFrame:
+    """Links between the fingerprints that share a pattern of ``lead`` bits."""
+
+    def meet(group: pa.Table) -> pa.Table:
+        marks = group["fingerprint"].to_numpy().view(np.uint64)
+        found = [p[np.bitwise_count(p[:, 0] ^ p[:, 1]) <= max_bits] for p in _meet(marks, group["spare"].to_numpy().astype(np.int64), 64 - lead)]
+        pairs = np.concatenate([np.empty((0, 2), np.uint64), *found]).view(np.int64)
+        pairs = np.unique(np.sort(pairs, axis=1), axis=0)
+        return pa.table({"a": np.ascontiguousarray(pairs[:, 0]), "b": np.ascontiguousarray(pairs[:, 1])})
+
+    return routed.groupBy("pattern").applyInArrow(meet, "a long, b long")
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``(a, b)`` between distinct fingerprints at most ``max_bits`` apart.
 
     The links connect exactly the fingerprints that such distances connect;
     a pair that is also connected through a shared neighbour may be left out.
     ``prints`` has one row per distinct ``fingerprint``. ``max_bits`` is even,
-    so that both halves of the way are equally long.
+    so that both halves of the way are equally long. Patterns that too many
+    fingerprints share are split by further bits, so no task gets an unbounded group.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even")
@@ -118,21 +149,18 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     total, lead = prints.count(), 8
     while total * sum(comb(lead, k) for k in range(half + 1)) >> lead > PER_PATTERN and lead < 24:
         lead += 1
-    moves = F.array(*[F.struct(F.lit(int(m)).alias("mask"), F.lit(half - int(m).bit_count()).alias("spare")) for m in _flips(lead, half)])
-
-    def meet(group: pa.Table) -> pa.Table:
-        marks = group["fingerprint"].to_numpy().view(np.uint64)
-        found = [p[np.bitwise_count(p[:, 0] ^ p[:, 1]) <= max_bits] for p in _meet(marks, group["spare"].to_numpy().astype(np.int64), 64 - lead)]
-        pairs = np.concatenate([np.empty((0, 2), np.uint64), *found]).view(np.int64)
-        pairs = np.unique(np.sort(pairs, axis=1), axis=0)
-        return pa.table({"a": np.ascontiguousarray(pairs[:, 0]), "b": np.ascontiguousarray(pairs[:, 1])})
-
-    routed = prints.select("fingerprint", F.explode(moves).alias("move")).select(
-        "fingerprint",
-        F.col("move.spare").alias("spare"),
-        F.shiftrightunsigned("fingerprint", 64 - lead).bitwiseXOR(F.col("move.mask").cast("long")).alias("pattern"),
-    )
-    return routed.groupBy("pattern").applyInArrow(meet, "a long, b long").distinct()
+    start = prints.select("fingerprint", F.lit(half).alias("spare"), F.lit(0).cast("long").alias("pattern"))
+    routed, links = _spread(start, 0, lead, half), []
+    while lead + SPLIT < 64:
+        crowded = store(routed.groupBy("pattern").count().where(F.col("count") > PER_PATTERN).select("pattern"))
+        if crowded.isEmpty():
+            break
+        crowded = broadcast_if_small(crowded)
+        links.append(_links_within(routed.join(crowded, "pattern", "left_anti"), lead, max_bits))
+        routed = store(_spread(routed.join(crowded, "pattern"), lead, SPLIT, half))
+        lead += SPLIT
+    links.append(_links_within(routed, lead, max_bits))
+    return reduce(DataFrame.unionByName, links).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

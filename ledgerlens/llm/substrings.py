@@ -1,17 +1,20 @@
 """Removal of passages that repeat across documents, by hashing their lines.
 
 A passage may be pasted into the middle of a line, so lines are cut further
-where a sentence ends or a capitalised word starts: such cuts depend on the
-passage alone and line up wherever it stands. The normalised units are hashed
-and grouped over all documents; a unit belongs to the earliest document that
-has it. Elsewhere it is removed when it stands in a run of repeated units that
-is long enough, so common phrases and short shared lines stay.
+where a sentence ends and before words with certain first letters: such cuts
+depend on the passage alone and line up wherever it stands. Each normalised unit
+is hashed together with the two after it, which makes a digest distinctive
+however large the collection, and the digests are grouped over all documents. A
+digest belongs to the earliest document that has it. Elsewhere its units are
+removed when they stand in a run that is long enough, so common phrases and
+short shared lines stay.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,8 +25,13 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from ledgerlens.llm.common import store
 
-# A unit starts after a line end or sentence end, and at a capital that follows white space.
-_UNIT = re.compile(r"\n|(?<=[.!?])\s|\s(?=[^\W\d_a-zß-öø-ÿ])")
+# A unit starts after a line end or sentence end, and before a word whose first letter is a to d,
+# a capital or from another alphabet: about every fourth word.
+_UNIT = re.compile(r"\n|(?<=[.!?])\s|\s(?=[^\W\d_e-zß-öø-ÿ])")
+# Units that share a digest.
+JOINED = 3
+# Share of the least length that whole units of a run must have.
+WHOLE = 0.6
 
 
 class Unit(NamedTuple):
@@ -33,52 +41,48 @@ class Unit(NamedTuple):
     digest: int
 
 
-def units(text: str, min_words: int) -> list[Unit]:
+def units(text: str) -> list[Unit]:
     """The units of a text with their character offsets.
 
-    Case and white space don't count in a digest. Units of fewer than
-    ``min_words`` words have digest 0: they follow their neighbours.
+    Case and white space don't count in a digest. The last digests of a text cover
+    the units that are left.
     """
     found, start = [], 0
     for end in [*(m.start() for m in _UNIT.finditer(text)), len(text)]:
         parts = text[start:end].lower().split()
         if parts:
-            digest = xxhash.xxh64_intdigest(" ".join(parts).encode("utf-8", "surrogatepass")) if len(parts) >= min_words else 0
-            found.append(Unit(start, end, len(parts), digest - (1 << 64) if digest >> 63 else digest))
+            found.append((start, end, len(parts), " ".join(parts)))
         start = end
-    return found
+    said = [unit[3].encode("utf-8", "surrogatepass") for unit in found]
+    digests = (xxhash.xxh64_intdigest(b" ".join(said[at : at + JOINED])) for at in range(len(said)))
+    return [Unit(*unit[:3], d - (1 << 64) if d >> 63 else d) for unit, d in zip(found, digests, strict=True)]
 
 
 def repeated_spans(found: list[Unit], foreign: set[int], min_run: int) -> list[tuple[int, int]]:
-    """Character spans to remove: runs of repeated units with ``min_run`` words or more.
+    """Character spans to remove: runs of repeated units that may stem from ``min_run`` shared words.
 
-    A unit is repeated if an earlier document owns it or if it stands earlier
-    in the same text. Short units neither start nor end a run.
+    A digest is repeated if an earlier document owns it or if it stands earlier
+    in the same text. The shared words may reach into the units on both sides of a
+    run, all but one word of each, so these count as well.
     """
-    spans, seen, run = [], set(), []
-
-    def close() -> None:
-        while run and not run[-1].digest:
-            run.pop()
-        if sum(u.words for u in run) >= min_run:
-            spans.append((run[0].start, run[-1].end))
-        run.clear()
-
-    for unit in found:
-        if unit.digest == 0:
-            if run:
-                run.append(unit)
-        elif unit.digest in foreign or unit.digest in seen:
-            run.append(unit)
-        else:
-            close()
+    repeated, seen = [False] * len(found), set()
+    for at, unit in enumerate(found):
+        if unit.digest in foreign or unit.digest in seen:
+            repeated[at : at + JOINED] = [True] * len(found[at : at + JOINED])
         seen.add(unit.digest)
-    close()
+    spans = []
+    for again, run in groupby(range(len(found)), repeated.__getitem__):
+        if again:
+            at = list(run)
+            whole = sum(found[i].words for i in at)
+            around = sum(u.words - 1 for u in (*found[max(at[0] - 1, 0) : at[0]], *found[at[-1] + 1 : at[-1] + 2]))
+            if whole >= WHOLE * min_run and whole + around >= min_run:
+                spans.append((found[at[0]].start, found[at[-1]].end))
     return spans
 
 
 def remove_repeats(
-    docs: DataFrame, min_run: int = 50, min_words: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_run: int = 50, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` without the passages that an earlier document has too.
 
@@ -92,20 +96,23 @@ def remove_repeats(
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, digests = [], []
-            for row, text in enumerate(batch.column(1)):
-                own = {u.digest for u in units(text.as_py(), min_words)} - {0}
-                ids += [row] * len(own)
+            rows, digests = [], []
+            for row, text in enumerate(batch.column(2)):
+                own = {u.digest for u in units(text.as_py())}
+                rows += [row] * len(own)
                 digests += own
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids, pa.int64())), pa.array(digests, pa.int64())], names=["id", "digest"])
+            at = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(digests, pa.int64())], names=["id", "unnamed", "digest"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    hashed = store(texts.mapInArrow(explode, f"id {kind}, digest long"))
-    owners = hashed.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.count_if(F.isnull("id")).alias("unnamed"))
-    owners = store(owners.where("owner < last or (owner is not null and unnamed > 0)").select("digest", "owner"))
+    # Documents without an id are told apart by their text.
+    unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(text_col))
+    texts = docs.select(F.col(id_col).alias("id"), unnamed.alias("unnamed"), F.col(text_col).alias("text")).where("text is not null")
+    hashed = store(texts.mapInArrow(explode, f"id {kind}, unnamed long, digest long"))
+    owners = hashed.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.count("unnamed").alias("others"))
+    owners = store(owners.where("owner < last or (owner is not null and others > 0)").select("digest", "owner"))
     foreign = hashed.join(owners, "digest").where("id is null or owner < id")
-    foreign = foreign.groupBy("id").agg(F.collect_set("digest").alias("digests")).select(F.col("id").alias("_id"), "digests")
+    foreign = foreign.groupBy(F.col("id").alias("_id"), F.col("unnamed").alias("_unnamed")).agg(F.collect_set("digest").alias("digests"))
 
     rest = [c for c in docs.columns if c != "removed"]
     schema = StructType([*docs.select(rest).schema, StructField("removed", DataType.fromDDL("array<struct<start:int,end:int>>"))])
@@ -117,7 +124,7 @@ def remove_repeats(
             for text, digests in zip(batch.column(at), batch.column(len(rest)), strict=True):
                 text, spans = text.as_py(), []
                 if text is not None:
-                    spans = repeated_spans(units(text, min_words), set(digests.as_py() or ()), min_run)
+                    spans = repeated_spans(units(text), set(digests.as_py() or ()), min_run)
                     for start, end in reversed(spans):
                         text = text[:start] + text[end:]
                 kept.append(text)
@@ -126,5 +133,5 @@ def remove_repeats(
             columns[at] = pa.array(kept, batch.column(at).type)
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    marked = docs.select(rest).join(foreign, docs[id_col].eqNullSafe(foreign["_id"]), "left")
+    marked = docs.select(rest).join(foreign, docs[id_col].eqNullSafe(foreign["_id"]) & unnamed.eqNullSafe(foreign["_unnamed"]), "left")
     return marked.select(*[docs[c] for c in rest], "digests").mapInArrow(cut, schema)
