@@ -125,8 +125,8 @@ def remove_repeats(
                 text, spans = text.as_py(), []
                 if text is not None:
                     spans = repeated_spans(units(text), set(digests.as_py() or ()), min_run)
-                    for start, end in reversed(spans):
-                        text = text[:start] + text[end:]
+                    ends = [0, *(end for _, end in spans)]
+                    text = "".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in spans), len(text)], strict=True))
                 kept.append(text)
                 removed.append([{"start": a, "end": b} for a, b in spans])
             columns = [*batch.columns[: len(rest)], pa.array(removed, spans_type)]
