@@ -3,9 +3,9 @@
 Every document is measured and checked against a few rules. The failures are
 then aggregated by host. A host with few documents says little about itself,
 so its failure rate is shrunk towards the rate of all hosts by a beta prior
-whose strength is fitted to the hosts (method of moments). Documents of a host
-whose shrunk rate is high have to pass every rule; those of other hosts are
-kept even if they break one of the softer rules.
+whose strength is fitted to the hosts (method of moments). The shrunk rate
+grades the softer rules: on a host like the others a document may exceed them a
+little, on a worse one less, and where most documents fail not at all.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from ledgerlens.llm.common import SPACES, store, words
 WINDOW = 5
 # A host is suspect if its shrunk failure rate is above this share.
 SUSPECT_RATE = 0.5
+# Soft excess that costs a document its place on a host with the failure rate of all documents.
+USUAL_EXCESS = 2.0
 
 
 def _let(value: Column, body) -> Column:
@@ -98,9 +100,21 @@ def soft_failed() -> Column:
     )
 
 
+def soft_excess() -> Column:
+    """How many times its limit each broken soft rule reaches, summed over them; 0 if none is broken."""
+    reached = [
+        (10 * F.col("n_symbols"), F.col("n_words")),
+        (10 * F.col("n_dup_lines"), 3 * F.col("n_lines")),
+        (3 * F.col("n_words"), F.col("word_chars")),
+        (F.col("word_chars"), 12 * F.col("n_words")),
+    ]
+    return sum((F.when(value > limit, value / limit).otherwise(0.0) for value, limit in reached), F.lit(0.0))
+
+
 def host_rates(failures: DataFrame) -> DataFrame:
-    """``(host, n_docs, n_failed, rate)`` from ``failures(host, failed)``.
+    """``(host, n_docs, n_failed, rate, usual)`` from ``failures(host, failed)``.
 
+    ``usual`` is the failure rate of all documents.
     ``rate`` is the posterior mean under a beta prior with the mean and
     variance of the host rates. Where the hosts differ no more than chance
     makes them, the prior outweighs any single host.
@@ -116,21 +130,24 @@ def host_rates(failures: DataFrame) -> DataFrame:
     weight = F.greatest(noise / between - 1, F.lit(0.0))
     rate = (F.col("n_failed") + F.col("mean") * F.col("weight")) / (F.col("n_docs") + F.col("weight"))
     # The prior is one row.
-    return hosts.join(F.broadcast(prior.select("mean", weight.alias("weight")))).select("host", "n_docs", "n_failed", rate.alias("rate"))
+    return hosts.join(F.broadcast(prior.select("mean", weight.alias("weight")))).select("host", "n_docs", "n_failed", rate.alias("rate"), F.col("mean").alias("usual"))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Measures, rule results and the verdict ``kept`` for every row of ``docs``.
 
-    ``kept`` is false if a base rule fails, or if a soft rule fails and the
-    host is suspect. Documents without a host form one host. Repeated rows
-    each count and each get their row; other columns are not returned.
+    ``kept`` is false if a base rule fails, or if the soft excess is too large
+    for the host: over ``USUAL_EXCESS`` on a host that fails as often as all
+    documents do, over half of that on one that fails twice as often, and so
+    on; on a suspect host any soft failure counts. Documents without a host
+    form one host. Repeated rows each count and each get their row; other
+    columns are not returned.
     """
     rows = docs.select(F.col(id_col), F.col(host_col).alias("host"), F.col(text_col).alias("_text"))
     measured = measure(rows, "_text").drop("_text")
     measured = store(measured.withColumns({"base_failed": base_failed(), "soft_failed": soft_failed()}))
     rates = host_rates(measured.select("host", (F.col("base_failed") | F.col("soft_failed")).alias("failed")))
-    verdicts = store(rates.select(F.col("host").alias("_host"), F.col("rate").alias("host_rate")))
+    verdicts = store(rates.select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"), F.col("usual").alias("_usual")))
     joined = measured.join(verdicts, F.col("host").eqNullSafe(F.col("_host")), "left").drop("_host")
-    suspect = F.col("host_rate") > SUSPECT_RATE
-    return joined.withColumn("kept", ~(F.col("base_failed") | (F.col("soft_failed") & suspect)))
+    too_much = (F.col("host_rate") > SUSPECT_RATE) | (soft_excess() * F.col("host_rate") > USUAL_EXCESS * F.col("_usual"))
+    return joined.withColumn("kept", ~(F.col("base_failed") | (F.col("soft_failed") & too_much))).drop("_usual")

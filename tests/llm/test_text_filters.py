@@ -53,6 +53,19 @@ def test_bad_host_loses_its_soft_failures_only(spark):
     assert quality_rules.judge(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_host_rate_grades_the_soft_rules(spark):
+    """Clear junk goes on ordinary hosts too, and a worse host has a stricter limit."""
+
+    def marked(seed: int, symbols: int) -> str:
+        return " ".join(w + "#" * (i < symbols) for i, w in enumerate(prose(seed, 100).split()))
+
+    hosts = {"clean": 1, "usual": 10, "worse": 25}  # failing documents of 100
+    rows = [(1000 * h + i, marked(1000 * h + i, 15 if i < bad else 0), host, None) for h, (host, bad) in enumerate(hosts.items()) for i in range(100)]
+    rows += [(9000 + 10 * h + i, marked(h, n), host, None) for h, host in enumerate(hosts) for i, n in enumerate((0, 15, 50))]
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [[kept[9000 + 10 * h + i] for i in range(3)] for h in range(3)] == [[True, True, True], [True, True, False], [True, False, False]]
+
+
 def test_items_are_found_inside_long_documents(spark):
     item, other = prose(1, 40, "klmnop"), prose(2, 12, "klmnop")
     words = item.split()
