@@ -5,7 +5,9 @@ to the block. Templates repeat paths, so the mean text length and punctuation
 per path tell prose from menus and labels even where single paragraphs are
 short. Both ratios are smoothed over neighbouring blocks, the more the closer
 their paths, fused into one score per path, and paths above a threshold are
-the article.
+the article. Lists, tables, quotes and the like have short blocks on paths of
+their own, so they also stay wherever the text around them does, unless they
+are mostly links.
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ _CLOSED_BY = {
     "option": {"option"},
 }
 _CONTAINERS = frozenset("html body main article section div ul ol dl table blockquote td th nav aside header footer form".split())
+# Parts of a text whose blocks are short by nature.
+PARTS = frozenset("ul ol dl table blockquote pre figure".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 
 # A path is content from this share of the text-weighted mean score.
@@ -60,12 +64,15 @@ class Block(NamedTuple):
     text: str
     linked: int
     article: bool
+    # Number of the innermost list, table or other part on the page, 0 outside of them.
+    part: int
 
 
 class _Open(NamedTuple):
     tag: str
     name: str
     dropped: bool
+    part: int
 
 
 class _Reader(HTMLParser):
@@ -77,12 +84,13 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self.text: list[str] = []
         self.linked = 0
+        self.parts = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             path = tuple(o.name for o in self.open if o.tag not in INLINE)
-            self.blocks.append(Block(path, text, self.linked, any(o.tag == "article" for o in self.open)))
+            self.blocks.append(Block(path, text, self.linked, any(o.tag == "article" for o in self.open), self.part()))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -90,7 +98,7 @@ class _Reader(HTMLParser):
             self.text.append(" ")
         if tag in INLINE:
             if tag not in VOID:
-                self.open.append(_Open(tag, tag, self.dropped()))
+                self.open.append(_Open(tag, tag, self.dropped(), self.part()))
             return
         self.flush()
         self._end_implied(tag)
@@ -103,7 +111,9 @@ class _Reader(HTMLParser):
         foreign = tag in DROPPED or (tag == "header" and not inside) or (tag == "article" and inside)
         foreign = foreign or (tag not in ("html", "body", "main") and not found.isdisjoint(LABELS))
         kind = re.sub(r"[^a-z]+", "-", (given.get("class") or "").lower()).strip("-")
-        self.open.append(_Open(tag, f"{tag}.{kind}" if kind else tag, foreign or self.dropped()))
+        self.parts += tag in PARTS
+        part = self.parts if tag in PARTS else self.part()
+        self.open.append(_Open(tag, f"{tag}.{kind}" if kind else tag, foreign or self.dropped(), part))
 
     def _end_implied(self, tag: str) -> None:
         """Close what the start of a block closes: an open paragraph, list item or cell."""
@@ -131,6 +141,9 @@ class _Reader(HTMLParser):
     def dropped(self) -> bool:
         return bool(self.open) and self.open[-1].dropped
 
+    def part(self) -> int:
+        return self.open[-1].part if self.open else 0
+
     def handle_data(self, data: str) -> None:
         if not self.dropped():
             self.text.append(data)
@@ -177,13 +190,45 @@ def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     return {p for p, score in scores.items() if score > 0 and score >= THRESHOLD * mean}
 
 
+def _part_places(path: tuple[str, ...]) -> list[int]:
+    return [at for at, name in enumerate(path) if name.partition(".")[0] in PARTS]
+
+
+def paths_beside(chosen: set[tuple[str, ...]], paths: set[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """The paths of lists, tables and other parts that stand in chosen text.
+
+    The text around a part is that in the nearest element that has any outside
+    of further parts; the body of the page only counts for parts directly in it.
+    A part inside another one also goes with the outer one.
+    """
+    around = defaultdict(bool)
+    for path in paths:
+        for end in range(max(_part_places(path), default=-1) + 1, len(path) + 1):
+            around[path[:end]] |= path in chosen
+
+    def beside(path: tuple[str, ...], at: int) -> bool:
+        inside = [at, *(end for end in range(at - 1, 0, -1) if path[end - 1].partition(".")[0] not in ("html", "body"))]
+        return next((around[path[:end]] for end in inside if path[:end] in around), False)
+
+    return {path for path in paths if any(beside(path, at) for at in _part_places(path))}
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by an empty line, or nothing."""
     blocks = read_blocks(html or "")
-    if any(b.article for b in blocks):
+    marked = any(b.article for b in blocks)
+    if marked:
         blocks = [b for b in blocks if b.article]
     chosen = content_paths(blocks)
-    return "\n\n".join(b.text for b in blocks if b.path in chosen)
+    if not any(b.part for b in blocks):
+        return "\n\n".join(b.text for b in blocks if b.path in chosen)
+    # All parts of a marked article stand in its text, however deep.
+    paths = {b.path for b in blocks}
+    beside = paths if marked else paths_beside(chosen, paths)
+    unlinked = defaultdict(int)
+    for b in blocks:
+        unlinked[b.part] += len(b.text) - 2 * b.linked
+    return "\n\n".join(b.text for b in blocks if b.path in chosen or (b.part and b.path in beside and unlinked[b.part] >= 0))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -50,6 +50,22 @@ def test_unmarked_prose_is_told_from_menus():
     assert html.main_text(page).count("\n\n") == 6 and "Offers" not in html.main_text(page) and "Copyright" not in html.main_text(page)
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div class='story'>{}</div><div><ul><li>Imprint</li></ul></div>", "<table><tr><td>{}</td></tr></table>"])
+def test_short_parts_of_long_prose_stay(frame):
+    prose = "<p>" + "Some words of a sentence, and a few more of them. " * 8 + "</p>"
+    parts = {
+        "<ul>{}</ul>": ["<li>A point of the list, with about sixty characters in it</li>"] * 4 + ["<li>Outer<ol><li>Inner</li></ol></li>"],
+        "<table>{}</table>": ["<tr><th>Year<td>1999</tr>", "<tr><th>Place<td><a href=1>Here</a></tr>"],
+        "<dl>{}</dl>": ["<dt>Term<dd>Meaning"],
+        "<blockquote>{}</blockquote>": ["<p>Quoted</p>"],
+    }
+    links = "<ul><li><a href=1>Next story</a></li><li><a href=2>Other story</a></li></ul>"
+    inner = prose * 6 + "".join(part.format("".join(rows)) for part, rows in parts.items()) + prose * 6 + f"<div>{links}</div>"
+    found = html.main_text("<body>" + frame.format(inner) + "</body>").split("\n\n")
+    short = ["A point of the list, with about sixty characters in it"] * 4 + ["Outer", "Inner", "Year", "1999", "Place", "Here", "Term", "Meaning", "Quoted"]
+    assert found[6:-6] == short and len(found) == 12 + len(short)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<b", ">", "<![", "]]>", "<!--", "-->", "</", "&amp", "<script>", "text ", "<a href='", '"', "<td>", "</div>"])).map("".join))
 def test_any_markup_can_be_read(text):
