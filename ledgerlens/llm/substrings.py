@@ -1,22 +1,21 @@
-"""Removal of passages that repeat across documents, by hashing their lines.
-
-A passage may be pasted into the middle of a line, so lines are cut further
-where a sentence ends and before words with certain first letters: such cuts
-depend on the passage alone and line up wherever it stands. Each normalised unit
-is hashed together with the two after it, which makes a digest distinctive
-however large the collection, and the digests are grouped over all documents. A
-digest belongs to the earliest document that has it. Elsewhere its units are
-removed when they stand in a run that is long enough, so common phrases and
-short shared lines stay.
+"""Removal of passages that repeat across documents, by hashing their words.
+
+A passage is a number of words in a row, wherever it starts. Hashing one at
+every word of a collection and comparing all of them would be slow, so each
+passage is filed under an anchor: the smallest hash of the half-length runs in
+it. Equal passages have equal anchors, neighbouring ones mostly share theirs.
+Anchors are compared over all documents first, and passages only where their
+anchor stands in several documents. A passage belongs to the earliest document
+that has it and is removed elsewhere, so common phrases and short shared lines
+stay.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -25,66 +24,59 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from ledgerlens.llm.common import store
 
-# A unit starts after a line end or sentence end, and before a word whose first letter is a to d,
-# a capital or from another alphabet: about every fourth word.
-_UNIT = re.compile(r"\n|(?<=[.!?])\s|\s(?=[^\W\d_e-zß-öø-ÿ])")
-# Units that share a digest.
-JOINED = 3
-# Share of the least length that whole units of a run must have.
-WHOLE = 0.6
+# Odd, so that it has an inverse among the 64-bit numbers.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-class Unit(NamedTuple):
-    start: int
-    end: int
-    words: int
-    digest: int
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
 
 
-def units(text: str) -> list[Unit]:
-    """The units of a text with their character offsets.
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` hashed words in a row."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_BASE, len(words)), dtype=np.uint64)])
+    found = (sums[length:] - sums[:-length]) * _powers(_INVERSE, len(words) - length + 1)
+    return (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
-    Case and white space don't count in a digest. The last digests of a text cover
-    the units that are left.
-    """
-    found, start = [], 0
-    for end in [*(m.start() for m in _UNIT.finditer(text)), len(text)]:
-        parts = text[start:end].lower().split()
-        if parts:
-            found.append((start, end, len(parts), " ".join(parts)))
-        start = end
-    said = [unit[3].encode("utf-8", "surrogatepass") for unit in found]
-    digests = (xxhash.xxh64_intdigest(b" ".join(said[at : at + JOINED])) for at in range(len(said)))
-    return [Unit(*unit[:3], d - (1 << 64) if d >> 63 else d) for unit, d in zip(found, digests, strict=True)]
-
-
-def repeated_spans(found: list[Unit], foreign: set[int], min_run: int) -> list[tuple[int, int]]:
-    """Character spans to remove: runs of repeated units that may stem from ``min_run`` shared words.
-
-    A digest is repeated if an earlier document owns it or if it stands earlier
-    in the same text. The shared words may reach into the units on both sides of a
-    run, all but one word of each, so these count as well.
+
+def passages(text: str, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor and a 32-bit hash of the ``length`` words from each word on.
+
+    Case and white space don't count. Shorter texts have no passage.
     """
-    repeated, seen = [False] * len(found), set()
-    for at, unit in enumerate(found):
-        if unit.digest in foreign or unit.digest in seen:
-            repeated[at : at + JOINED] = [True] * len(found[at : at + JOINED])
-        seen.add(unit.digest)
-    spans = []
-    for again, run in groupby(range(len(found)), repeated.__getitem__):
-        if again:
-            at = list(run)
-            whole = sum(found[i].words for i in at)
-            around = sum(u.words - 1 for u in (*found[max(at[0] - 1, 0) : at[0]], *found[at[-1] + 1 : at[-1] + 2]))
-            if whole >= WHOLE * min_run and whole + around >= min_run:
-                spans.append((found[at[0]].start, found[at[-1]].end))
-    return spans
+    said = text.lower().split()
+    if len(said) < length:
+        return np.empty(0, np.int64), np.empty(0, np.int32)
+    words = np.fromiter(map(xxhash.xxh64_intdigest, said), np.uint64, len(said))
+    half = (length + 1) // 2
+    anchors = np.lib.stride_tricks.sliding_window_view(_runs(words, half), length - half + 1).min(axis=1)
+    return anchors.view(np.int64), (_runs(words, length) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def repeated_spans(text: str, foreign: np.ndarray, length: int) -> list[tuple[int, int]]:
+    """Character spans of the passages in ``foreign`` and of those that stand earlier in the same text."""
+    anchors, hashes = passages(text, length)
+    if not len(anchors):
+        return []
+    keys = anchors ^ (hashes.astype(np.int64) << 32)
+    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    starts = np.flatnonzero(np.isin(keys, foreign) | (np.arange(len(keys)) - first[which] >= length))
+    if not len(starts):
+        return []
+    ends = [m.end() for m in re.finditer(r"\S+", text)]
+    ends[-1] = len(text)
+    # Passages that overlap or touch are one span.
+    breaks = np.flatnonzero(np.diff(starts) > length) + 1
+    return [(ends[run[0] - 1] if run[0] else 0, ends[run[-1] + length - 1]) for run in np.split(starts, breaks)]
 
 
 def remove_repeats(
     docs: DataFrame, min_run: int = 50, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` without the passages that an earlier document has too.
+    """``docs`` without the passages of ``min_run`` words or more that an earlier document has too.
 
     Adds ``removed``, the removed spans as ``array<struct<start, end>>`` in
     characters of the original text; the remaining text keeps its order. The
@@ -96,23 +88,34 @@ def remove_repeats(
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, digests = [], []
+            rows, anchors, hashes, sizes = [], [np.empty(0, np.int64)], [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
             for row, text in enumerate(batch.column(2)):
-                own = {u.digest for u in units(text.as_py())}
-                rows += [row] * len(own)
-                digests += own
-            at = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(digests, pa.int64())], names=["id", "unnamed", "digest"])
+                own, found = passages(text.as_py(), min_run)
+                if len(own):
+                    starts = np.flatnonzero(np.diff(own, prepend=~own[0]))
+                    rows.append(np.full(len(starts), row))
+                    anchors.append(own[starts])
+                    hashes.append(found)
+                    sizes.append(np.diff(starts, append=len(own)))
+            at = pa.array(np.concatenate(rows) if rows else [], pa.int64())
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(hashes)))
+            columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(np.concatenate(anchors)), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "unnamed", "anchor", "hashes"])
+
+    def owned(found: DataFrame, key: str) -> DataFrame:
+        """The keys that several documents have, with the earliest."""
+        owners = found.groupBy(key).agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.count("unnamed").alias("others"))
+        return store(owners.where("owner < last or (owner is not null and others > 0)").select(key, "owner"))
 
     kind = docs.schema[id_col].dataType.simpleString()
     # Documents without an id are told apart by their text.
     unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(text_col))
     texts = docs.select(F.col(id_col).alias("id"), unnamed.alias("unnamed"), F.col(text_col).alias("text")).where("text is not null")
-    hashed = store(texts.mapInArrow(explode, f"id {kind}, unnamed long, digest long"))
-    owners = hashed.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.count("unnamed").alias("others"))
-    owners = store(owners.where("owner < last or (owner is not null and others > 0)").select("digest", "owner"))
-    foreign = hashed.join(owners, "digest").where("id is null or owner < id")
-    foreign = foreign.groupBy(F.col("id").alias("_id"), F.col("unnamed").alias("_unnamed")).agg(F.collect_set("digest").alias("digests"))
+    hashed = store(texts.mapInArrow(explode, f"id {kind}, unnamed long, anchor long, hashes array<int>"))
+    shared = hashed.join(owned(hashed, "anchor"), "anchor").select("id", "unnamed", "anchor", F.explode("hashes").alias("hash"))
+    shared = store(shared.select("id", "unnamed", F.col("anchor").bitwiseXOR(F.shiftleft(F.col("hash").cast("long"), 32)).alias("passage")))
+    foreign = shared.join(owned(shared, "passage"), "passage").where("id is null or owner < id")
+    foreign = foreign.groupBy(F.col("id").alias("_id"), F.col("unnamed").alias("_unnamed")).agg(F.collect_set("passage").alias("passages"))
 
     rest = [c for c in docs.columns if c != "removed"]
     schema = StructType([*docs.select(rest).schema, StructField("removed", DataType.fromDDL("array<struct<start:int,end:int>>"))])
@@ -121,10 +124,10 @@ def remove_repeats(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
-            for text, digests in zip(batch.column(at), batch.column(len(rest)), strict=True):
+            for text, known in zip(batch.column(at), batch.column(len(rest)), strict=True):
                 text, spans = text.as_py(), []
                 if text is not None:
-                    spans = repeated_spans(units(text), set(digests.as_py() or ()), min_run)
+                    spans = repeated_spans(text, known.values.to_numpy() if known.is_valid else np.empty(0, np.int64), min_run)
                     ends = [0, *(end for _, end in spans)]
                     text = "".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in spans), len(text)], strict=True))
                 kept.append(text)
@@ -134,4 +137,4 @@ def remove_repeats(
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     marked = docs.select(rest).join(foreign, docs[id_col].eqNullSafe(foreign["_id"]) & unnamed.eqNullSafe(foreign["_unnamed"]), "left")
-    return marked.select(*[docs[c] for c in rest], "digests").mapInArrow(cut, schema)
+    return marked.select(*[docs[c] for c in rest], "passages").mapInArrow(cut, schema)
