@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontaminate, html, language, packing, quality_model, quality_rules, simhash, substrings, url_rules
 
-# Sites with a set verdict; everything else is judged by the labels of its host.
+# Sites with a set verdict; everything else is judged by the labels of its host and by topic.
 SITES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -66,11 +66,12 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    """Whether the site rules and blocked host labels allow every page's URL.
+    """Whether the site rules, blocked host labels and blocked topics allow every page's URL.
 
-    ``rule`` names the site rule that decided; ``label`` the blocked label.
+    ``rule`` names the site rule that decided; ``label`` the blocked label, or the topic with the words found.
     """
     rules = [url_rules.site_rule(*s) for s in SITES] + [url_rules.word_rule("block", w) for w in url_rules.BLOCKED_LABELS]
+    rules += [rule for topic, phrases in url_rules.BLOCKED_TOPICS.items() for phrase in phrases for rule in url_rules.topic_rules(topic, phrase)]
     judged = url_rules.judge_urls(_table(spark, base, "pages").select("page_id", "url"), rules)
     by_site = F.col("rule").isin([site for _, site in SITES])
     return judged.select("page_id", "host", "path", F.when(by_site, F.col("rule")).alias("rule"), "verdict", F.when(~by_site, F.col("rule")).alias("label"))

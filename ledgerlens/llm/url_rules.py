@@ -47,12 +47,51 @@ def word_rule(verdict: str, label: str) -> Rule:
     return Rule(label, verdict, rf"^(?:[^/]*\.)?{_quoted(label)}(?:\.|/|$)", re.findall(r"[a-z0-9]+", label), len(label))
 
 
+def topic_rules(topic: str, phrase: str) -> list[Rule]:
+    """Rules that block ``phrase`` and its plural, written as one word or with separators.
+
+    A single word counts in the host only, because pages about a topic have it
+    in their path too; several words count in host and path. Both must stand
+    between characters that are no letters or digits. These rules decide where
+    no other does.
+    """
+    start = r"(?:^|[^a-z0-9])" if " " in phrase else r"^(?:[^/]*[^a-z0-9/])?"
+    rules = []
+    for form in dict.fromkeys(f"{text}{end}" for text in (phrase, phrase.replace(" ", "")) for end in ("", "s")):
+        tokens = form.split()
+        rules.append(Rule(f"{topic}: {form}", "block", rf"(?i){start}{'[^a-z0-9/]+'.join(tokens)}(?:[^a-z0-9]|$)", tokens, 1))
+    return rules
+
+
 def _quoted(text: str) -> str:
     return re.sub(r"([^A-Za-z0-9/])", r"\\\1", text)
 
 
 # Hosts that sell, bet, track or spam.
 BLOCKED_LABELS = ("adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+# What such hosts and pages call themselves, by topic.
+BLOCKED_TOPICS = {
+    "betting": (
+        "casino", "sportsbook", "bookmaker", "betting", "gambling", "jackpot", "roulette", "poker", "free bet", "free spin", "bet now", "online casino",
+        "casino bonus", "casino win", "sports bet", "sports betting", "slot machine", "online slot", "online poker", "betting tip",
+    ),
+    "pharmacy": (
+        "viagra", "cialis", "levitra", "tramadol", "xanax", "cheap pill", "cheap med", "cheap drug", "diet pill", "buy pill", "buy med", "buy viagra",
+        "buy cialis", "online pharmacy", "cheap viagra", "cheap cialis", "no prescription", "pill shop",
+    ),
+    "adult": (
+        "porn", "porno", "xxx", "hentai", "nsfw", "camgirl", "adult x", "adult xxx", "adult video", "adult cam", "adult dating", "adult chat",
+        "free porn", "live sex", "sex cam", "sex chat", "sex video", "sex tape",
+    ),
+    "tracking": (
+        "adserver", "doubleclick", "ad track", "ads track", "ad tracker", "ads tracker", "ad tracking", "ad server", "ads server", "ad click",
+        "ads click", "click track", "click tracker", "click tracking", "tracking pixel", "pixel track", "pixel tracker",
+    ),
+    "spam": (
+        "linkfarm", "spam farm", "link farm", "content farm", "buy backlink", "cheap backlink", "buy follower", "free follower", "buy like",
+        "payday loan", "get rich quick", "free iphone", "free gift card", "work from home job",
+    ),
+}
 
 
 def host_of(url: Column) -> Column:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontaminate, language, quality_model, quality_rules, url_rules
+from ledgerlens.llm import decontaminate, jobs, language, quality_model, quality_rules, url_rules
 
 DOCS = "doc_id long, text string, source string, extra string"
 
@@ -125,6 +125,32 @@ def test_longest_site_rule_decides(spark):
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == urls[r["url"]], r["url"]
 
 
+def test_topics_are_blocked_on_any_host(spark, tmp_path):
+    # Invented addresses.
+    urls = {
+        "http://www.casino-wins.example.com/": "betting",
+        "http://freebets.example.org/en/1": "betting",
+        "https://a.example.info/go/Online_Casino-bonus.html": "betting",
+        "http://best-cheap-meds.example.com": "pharmacy",
+        "http://shop.example.info/buy-viagra-today/7": "pharmacy",
+        "http://my-xxx.example.com/a": "adult",
+        "http://adult-videos.example.com/a": "adult",
+        "http://eu.adserver7.adserver.example.com/p": "tracking",
+        "http://news.example.info/click-tracker/1": "tracking",
+        "http://linkfarm.example.com/": "spam",
+        "http://adult-education.example.com/courses": None,
+        "http://encyclopedia.example.info/wiki/Casino": None,
+        "http://health.example.info/prescription/pills": None,
+        "http://essex.example.com/track/ads": None,
+        "http://pokerton.example.com/free/bets": None,
+        "http://casino.example.net/en/1": None,
+    }
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r["page_id"]: r for r in jobs.page_url_verdicts(spark, str(tmp_path)).collect()}
+    for i, (url, topic) in enumerate(urls.items()):
+        assert (found[i]["verdict"], (found[i]["label"] or "").split(":")[0]) == ("block" if topic else "allow", topic or ""), url
+
+
 def test_languages_by_their_letters(spark):
     letters = {"aa": "abcde", "bb": "defgh", "cc": "hijkl"}
     rows = [(lang, prose(i, 50, own)) for lang, own in letters.items() for i in range(20)] + [(None, "zzz"), ("aa", None)]
