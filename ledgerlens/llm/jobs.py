@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontaminate, html, language, packing, quality_model, quality_rules, simhash, substrings, url_rules
+from ledgerlens.llm import decontaminate, html, language, minhash_join, packing, quality_model, quality_rules, simhash, substrings, url_rules
 
 # Sites with a set verdict; everything else is judged by the labels of its host and by topic.
 SITES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -41,6 +41,11 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     return simhash.near_duplicate_groups(_table(spark, base, "documents"), shingle=4, max_bits=4)
 
 
+def documents_with_equal_shingles(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share four fifths of their 4-word shingles."""
+    return minhash_join.near_duplicate_groups(_table(spark, base, "documents"), shingle=4, percent=80)
+
+
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Documents without the passages of 50 words or more that an earlier one has too."""
     return substrings.remove_repeats(_table(spark, base, "documents"))
