@@ -12,6 +12,7 @@ packs is enough for all text still to be placed.
 from __future__ import annotations
 
 import heapq
+import json
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -22,14 +23,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerlens.llm.common import store
 
 # Room below this many tokens is left as padding, not filled with a cut piece.
 LEAST_CUT = 16
-# Parts of words whose ids are remembered, twice over.
-CACHE = 350_000
+# Parts of words whose ids are remembered.
+CACHE = 700_000
 
 
 class Placement(NamedTuple):
@@ -85,10 +86,16 @@ def plan(histogram: dict[int, int], capacity: int, least_cut: int = LEAST_CUT) -
     return placed
 
 
-# An apostrophe joins parts, the case of a sigma or dotted I depends on its neighbours,
-# and the controls are white space to Python alone.
-_CONTEXTUAL = ("'", "Σ", "İ", "<|", "\x1c", "\x1d", "\x1e", "\x1f", "\x85")
-_SIGN_BEFORE_STOP = re.compile(r"[^\w\s][.,]|_[.,]")
+# The case of a sigma or dotted I depends on its neighbours, control strings are kept
+# whole, and the other signs are white space to Python alone.
+_CONTEXTUAL = ("Σ", "İ", "<|", "\x1c", "\x1d", "\x1e", "\x1f", "\x85")
+_SIGN_BEFORE_STOP = re.compile(r"[.,](?<=[^\w\s].|_.)")
+# What a tokenizer must do before its model is used, so that parts of a text can be encoded one by one.
+_NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
+_SPLIT = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 
 def parts(text: str) -> list[str]:
@@ -98,46 +105,49 @@ def parts(text: str) -> list[str]:
     Texts in which such a cut or the case of a letter depends on what is around
     are only cut at ASCII white space.
     """
+    if not text.isascii():
+        text = unicodedata.normalize("NFC", text)
     if any(c in text for c in _CONTEXTUAL):
         return [w.decode() for w in text.encode("utf-8", "replace").split()]
-    text = unicodedata.normalize("NFC", text).lower()
+    text = text.lower()
     if not _SIGN_BEFORE_STOP.search(text):
         text = text.replace(", ", " , ").replace(". ", " . ").replace(".\n", " .\n")
     return text.split()
 
 
-class Encoder:
-    """Encodes texts for a tokenizer that lower-cases, drops white space and keeps letters,
-    digits and signs apart. Each different part is encoded once and its ids are remembered."""
+class Encoder(dict):
+    """The ids of parts of texts as little-endian numbers; each new part is encoded when it is first looked up.
+
+    Only tokenizers that lower-case, drop white space and keep letters, digits
+    and signs apart encode parts like whole texts. Others get whole texts.
+    """
 
     def __init__(self, definition: str, kind: str) -> None:
+        super().__init__()
         self.tokenizer, self.kind = Tokenizer.from_str(definition), kind
-        # Parts of letters alone are already in the form that the model takes.
-        self.letters = Tokenizer.from_str(definition)
-        self.letters.normalizer = normalizers.Sequence([])
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian numbers."""
-        split = [parts(t) for t in texts]
-        missing = set().union(*split).difference(self.recent)
-        if len(self.recent) + len(missing) > CACHE:
-            self.recent, self.older = {}, self.recent
-            missing = set().union(*split)
-        self.recent.update((p, self.older[p]) for p in missing if p in self.older)
-        fresh = missing.difference(self.older)
-        ready = {p for p in fresh if p.isalpha() and p.islower() and unicodedata.is_normalized("NFC", p)}
-        self._remember(self.letters, list(ready))
-        self._remember(self.tokenizer, list(fresh - ready))
-        return [b"".join(map(self.recent.__getitem__, p)) for p in split]
-
-    def _remember(self, tokenizer: Tokenizer, fresh: list[str]) -> None:
-        for at in range(0, len(fresh), 4096):
-            block = fresh[at : at + 4096]
-            found = tokenizer.encode_batch_fast(block, add_special_tokens=False)
-            self.recent.update(zip(block, (np.array(e.ids, dtype=self.kind).tobytes() for e in found), strict=True))
+        self.spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        stated = json.loads(definition)
+        steps = (stated["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        self.by_parts = stated["normalizer"] == _NORMALIZER and steps[0].get("pattern") == _SPLIT and steps[1:] == [byte_level]
+
+    def __missing__(self, part: str) -> bytes:
+        if part.isalpha() and part.islower() and unicodedata.is_normalized("NFC", part):
+            # Letters alone are one word of the model, which takes them spelled in bytes.
+            spelled = part if part.isascii() else self.spelling.pre_tokenize_str(part)[0][0]
+            ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        found = self[part] = np.array(ids, self.kind).tobytes()
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        if not self.by_parts:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+        if len(self) > CACHE:
+            self.clear()
+        return b"".join(map(self.__getitem__, parts(text)))
 
 
 @lru_cache(maxsize=1)
@@ -159,8 +169,7 @@ def tokenise(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
-                texts = [t or "" for t in batch.column(1).to_pylist()]
-                ids = [i + end for i in encoder.encode(texts)]
+                ids = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[id_col, "ids"])
 
     id_type = docs.schema[id_col].dataType.simpleString()

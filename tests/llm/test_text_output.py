@@ -101,7 +101,15 @@ def test_parts_of_words_encode_like_the_whole_text(definition):
     pool = [*"aB zZ'ßÅ ²٣_-—…!?.,\t\n\x0b\x1c\x85\xa0ΣσİŁ漢<|>01’\U0001f600́‍\x00", "<|endoftext|>", "'s", "'LL", ", ", ". "]
     for _ in range(3000):
         text = "".join(made.choices(pool, k=made.randint(0, 12)))
-        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_other_tokenizers_get_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        other = file.read()
+    text = "Two  words, don't\n\nand 12 More."
+    found = np.frombuffer(packing.Encoder(other, "<u4").encode(text), "<u4")
+    assert found.tolist() == Tokenizer.from_str(other).encode(text, add_special_tokens=False).ids
 
 
 def test_sequences_hold_every_document_once(spark, definition):
