@@ -10,6 +10,9 @@ seen that day, which duplicate dimension rows can make more than one.
 
 Windows ending at the current row treat same-day rows as peers; at cell
 level that is the same as a row frame.
+
+Functions that take ``enriched`` payouts also take the rows of
+``operators.platform_days``, which are already summed by platform and day.
 """
 
 from __future__ import annotations
@@ -69,6 +72,11 @@ def platform_cells(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> Data
     )
 
 
+def _recipients(facts: DataFrame) -> F.Column:
+    """Different recipients within one platform day: counted, or as stored in the daily table."""
+    return F.max("recipients") if "recipients" in facts.columns else F.countDistinct("recipient_id")
+
+
 def _period_facts(enriched: DataFrame, period: Period) -> DataFrame:
     day = utc_day("date")
     return enriched.where(
@@ -78,7 +86,7 @@ def _period_facts(enriched: DataFrame, period: Period) -> DataFrame:
         day.alias("date"),
         "platform_industry",
         "platform_country",
-        "recipient_id",
+        "recipients" if "recipients" in enriched.columns else "recipient_id",
         "amount",
         F.col("count"),
     )
@@ -89,7 +97,7 @@ def _group_sums(facts: DataFrame) -> DataFrame:
     return facts.groupBy("platform_id", "date", "platform_industry", "platform_country").agg(
         F.sum("amount").alias("g_amount"),
         F.sum(F.col("count")).alias("g_transactions"),
-        F.countDistinct("recipient_id").alias("g_recipients"),
+        _recipients(facts).alias("g_recipients"),
     )
 
 
@@ -97,7 +105,7 @@ def _day_totals(facts: DataFrame, groups: DataFrame) -> DataFrame:
     """Per platform and day: distinct recipients ``r``, net amount ``a``
     (NULL when no amount), transactions, and the largest group amount."""
     days = facts.groupBy("platform_id", "date").agg(
-        F.countDistinct("recipient_id").alias("r"),
+        _recipients(facts).alias("r"),
         F.sum("amount").alias("a"),
         F.sum(F.col("count")).alias("tx"),
     )
@@ -197,7 +205,7 @@ def platform_rolling_activity(
     The rolling amount is NULL when no payout fell in the window."""
     facts = _period_facts(enriched, period)
     days = facts.groupBy("platform_id", "date").agg(
-        F.countDistinct("recipient_id").alias("r"), F.sum("amount").alias("a")
+        _recipients(facts).alias("r"), F.sum("amount").alias("a")
     )
     ordered = Window.partitionBy("platform_id").orderBy("date")
     rolling = ordered.rowsBetween(-rules.window_preceding, Window.currentRow)

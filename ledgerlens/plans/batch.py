@@ -11,7 +11,7 @@ from ledgerlens.operators import enrich as E
 from ledgerlens.operators import lifecycle as L
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import series as S
-from ledgerlens.plans.common import enriched, inputs, store
+from ledgerlens.plans.common import enriched, inputs, store, stored_days
 
 
 def payout_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -36,7 +36,7 @@ def country_daily_series_null_safe(spark: SparkSession, base: str) -> DataFrame:
 
 def industry_daily_series(spark: SparkSession, base: str) -> DataFrame:
     """Zero-filled daily net amount per platform industry; stored."""
-    return store(spark, base).replace(S.industry_daily_series(enriched(spark, base)), "industry_daily_series")
+    return store(spark, base).replace(S.industry_daily_series(stored_days(spark, base)), "industry_daily_series")
 
 
 def country_industry_daily_series(spark: SparkSession, base: str) -> DataFrame:
@@ -46,17 +46,17 @@ def country_industry_daily_series(spark: SparkSession, base: str) -> DataFrame:
 
 def education_curves(spark: SparkSession, base: str) -> DataFrame:
     """Numbered daily curves of established Education platforms; stored."""
-    return store(spark, base).replace(S.education_curves(enriched(spark, base)), "education_curves")
+    return store(spark, base).replace(S.education_curves(stored_days(spark, base)), "education_curves")
 
 
 def food_beverage_curves(spark: SparkSession, base: str) -> DataFrame:
     """Numbered daily curves of established Food & Beverage platforms; stored."""
-    return store(spark, base).replace(S.food_beverage_curves(enriched(spark, base)), "food_beverage_curves")
+    return store(spark, base).replace(S.food_beverage_curves(stored_days(spark, base)), "food_beverage_curves")
 
 
 def hospitality_curves(spark: SparkSession, base: str) -> DataFrame:
     """Numbered daily curves of established hospitality platforms; stored."""
-    return store(spark, base).replace(S.hospitality_curves(enriched(spark, base)), "hospitality_curves")
+    return store(spark, base).replace(S.hospitality_curves(stored_days(spark, base)), "hospitality_curves")
 
 
 def platform_first_seen(spark: SparkSession, base: str) -> DataFrame:
@@ -66,22 +66,20 @@ def platform_first_seen(spark: SparkSession, base: str) -> DataFrame:
 
 def platform_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     """Zero-filled daily activity of each platform from its first day."""
-    return L.platform_daily_activity(enriched(spark, base))
+    return L.platform_daily_activity(stored_days(spark, base))
 
 
 def platform_rolling_activity(spark: SparkSession, base: str) -> DataFrame:
     """Rolling and to-date recipients and rolling amount per platform day."""
-    return L.platform_rolling_activity(enriched(spark, base))
+    return L.platform_rolling_activity(stored_days(spark, base))
 
 
 def platform_cumulative_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Daily activity with running totals and activation flags."""
-    return L.platform_cumulative_metrics(enriched(spark, base))
+    return L.platform_cumulative_metrics(stored_days(spark, base))
 
 
-def _daily_metrics(
-    spark: SparkSession, base: str, rules=DEFAULT_RULES, payouts=None, name: str = "platform_daily_metrics"
-) -> DataFrame:
+def _daily_metrics(spark: SparkSession, base: str, rules=DEFAULT_RULES, name: str = "platform_daily_metrics") -> DataFrame:
     """Compute the daily lifecycle table once, store it as ``name`` and read
     it back.
 
@@ -90,7 +88,7 @@ def _daily_metrics(
     from recomputing the lifecycle from the payouts, and a lost executor
     only costs the rereading of stored files, not the long lineage.
     """
-    metrics = L.platform_daily_metrics(enriched(spark, base, rules, payouts), DEFAULT_PERIOD, rules)
+    metrics = L.platform_daily_metrics(stored_days(spark, base), DEFAULT_PERIOD, rules)
     return store(spark, base).replace(metrics, name)
 
 
@@ -157,11 +155,12 @@ def top_platform_by_volume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_growth_report_without_top_platform(spark: SparkSession, base: str) -> DataFrame:
-    """The monthly growth report with the highest-volume platform removed."""
-    payouts = inputs(spark, base).payouts
-    remaining = R.without_platforms(payouts, R.top_platform_by_volume(payouts))
-    metrics = _daily_metrics(spark, base, payouts=remaining, name="platform_daily_metrics_without_top_platform")
-    return R.monthly_growth_report(metrics)
+    """The monthly growth report with the highest-volume platform removed.
+
+    Every daily measure belongs to one platform, so its rows are left out of the stored table.
+    """
+    top = R.top_platform_by_volume(inputs(spark, base).payouts)
+    return R.monthly_growth_report(R.without_platforms(_daily_metrics(spark, base), top))
 
 
 def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
@@ -174,11 +173,12 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
     tables = store(spark, base)
     facts = tables.replace(enriched(spark, base), "payouts_enriched")
     tables.write(S.country_daily_series(facts), "country_daily_series")
-    tables.write(S.industry_daily_series(facts), "industry_daily_series")
-    tables.write(S.education_curves(facts), "education_curves")
-    tables.write(S.food_beverage_curves(facts), "food_beverage_curves")
-    tables.write(S.hospitality_curves(facts), "hospitality_curves")
-    metrics = tables.replace(L.platform_daily_metrics(facts), "platform_daily_metrics")
+    days = stored_days(spark, base)
+    tables.write(S.industry_daily_series(days), "industry_daily_series")
+    tables.write(S.education_curves(days), "education_curves")
+    tables.write(S.food_beverage_curves(days), "food_beverage_curves")
+    tables.write(S.hospitality_curves(days), "hospitality_curves")
+    metrics = tables.replace(L.platform_daily_metrics(days), "platform_daily_metrics")
     return R.monthly_growth_report(metrics)
 
 

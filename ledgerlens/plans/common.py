@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_RULES, LifecycleRules
 from ledgerlens.operators.enrich import enrich_payouts
+from ledgerlens.operators.platform_days import platform_days
 from ledgerlens.session import warehouse_root
 from ledgerlens.sources.tables import InputTables, TableStore
 
@@ -34,3 +35,9 @@ def store(spark: SparkSession, base: str) -> TableStore:
 def enriched(spark: SparkSession, base: str, rules: LifecycleRules = DEFAULT_RULES, payouts: DataFrame | None = None) -> DataFrame:
     t = inputs(spark, base)
     return enrich_payouts(t.payouts if payouts is None else payouts, t.industries, t.countries, rules)
+
+
+def stored_days(spark: SparkSession, base: str) -> DataFrame:
+    """The payouts summed by platform and day, read once, stored and read back."""
+    t = inputs(spark, base)
+    return store(spark, base).replace(platform_days(t.payouts, t.industries, t.countries), "platform_days")

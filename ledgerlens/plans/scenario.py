@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import scenario as SC
 from ledgerlens.operators import series as S
-from ledgerlens.plans.common import enriched, inputs, store
+from ledgerlens.plans.common import inputs, store, stored_days
 
 DEFAULT_SEED = 42
 
@@ -15,7 +15,7 @@ DEFAULT_SEED = 42
 def library(spark: SparkSession, base: str) -> DataFrame:
     """The stacked curve library, built once from the payouts and stored, so
     the draws, totals and breakdowns that join it read a plain table."""
-    facts = enriched(spark, base)
+    facts = stored_days(spark, base)
     stacked = SC.curve_library(
         {
             "education": S.education_curves(facts),
