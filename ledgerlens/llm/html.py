@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
+from functools import cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,15 +30,17 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements whose content is never article text.
-DROPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea svg math iframe object canvas audio video dialog menu".split()
-)
+DROPPED = frozenset("head script style noscript template nav footer aside button select textarea svg math iframe object canvas audio video dialog menu".split())
 # Words in a class, id or role that mark a container as something other than the article.
 LABELS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist complementary contentinfo "
-    "cookie cookies consent discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup "
-    "promo promoted promotion recommended related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary contentinfo "
+    "cookie cookies consent footer gdpr masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup "
+    "promo promoted promotion recommended related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that mark what readers wrote.
+COMMENTS = frozenset("comment comments commentlist discussion disqus replies respond".split())
+# First words of a label that says which parts a page has, such as "has-sidebar".
+_SETTINGS = re.compile(r"(?:has|no|with|without|show|hide|is)[-_]")
 # An open element of the first kind ends where one of the second starts.
 _CLOSED_BY = {
     "li": {"li"},
@@ -59,6 +62,14 @@ THRESHOLD = 0.2
 KERNEL = (0.6, 0.15)
 
 
+# Deeper elements count as siblings of those at this depth.
+DEPTH = 100
+# A labelled element is the page itself, not a part of it, if it holds this
+# many characters of its own and this many times the text outside of such elements.
+PAGE_CHARS = 500
+PAGE_TIMES = 4
+
+
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
@@ -66,13 +77,22 @@ class Block(NamedTuple):
     article: bool
     # Number of the innermost list, table or other part on the page, 0 outside of them.
     part: int
+    # Number of the innermost labelled element, 0 outside of them.
+    labelled: int
 
 
 class _Open(NamedTuple):
     tag: str
-    name: str
+    path: tuple[str, ...]
     dropped: bool
+    article: bool
     part: int
+    labelled: int
+    # Place of the nearest element that the start of a block may close, -1 for none.
+    closable: int
+
+
+_ROOT = _Open("", (), False, False, 0, 0, -1)
 
 
 class _Reader(HTMLParser):
@@ -81,55 +101,86 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[_Open] = []
+        self.counts: dict[str, int] = defaultdict(int)
         self.blocks: list[Block] = []
         self.text: list[str] = []
         self.linked = 0
         self.parts = 0
+        # The labelled element around each one, and whether it holds readers' comments.
+        self.labelled: list[tuple[int, bool]] = [(0, False)]
+
+    def top(self) -> _Open:
+        return self.open[-1] if self.open else _ROOT
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = tuple(o.name for o in self.open if o.tag not in INLINE)
-            self.blocks.append(Block(path, text, self.linked, any(o.tag == "article" for o in self.open), self.part()))
+            top = self.top()
+            self.blocks.append(Block(top.path, text, self.linked, top.article, top.part, top.labelled))
         self.text, self.linked = [], 0
 
+    def push(self, element: _Open) -> None:
+        self.open.append(element)
+        self.counts[element.tag] += 1
+
+    def close_from(self, at: int) -> None:
+        for element in self.open[at:]:
+            self.counts[element.tag] -= 1
+        del self.open[at:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
         if tag in INLINE:
             if tag not in VOID:
-                self.open.append(_Open(tag, tag, self.dropped(), self.part()))
+                self.push(self.top()._replace(tag=tag))
             return
         self.flush()
         self._end_implied(tag)
         if tag in VOID:
             return
-        given = dict(attrs)
-        labels = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
-        found = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", labels).lower()))
-        inside = any(o.tag == "article" for o in self.open)
-        foreign = tag in DROPPED or (tag == "header" and not inside) or (tag == "article" and inside)
-        foreign = foreign or (tag not in ("html", "body", "main") and not found.isdisjoint(LABELS))
+        given, top = dict(attrs), self.top()
+        labelled = top.labelled
+        if not top.dropped and tag not in ("html", "body", "main"):
+            names = [n for k in ("class", "id", "role") for n in (given.get(k) or "").split() if not _SETTINGS.match(n.lower())]
+            found = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(names)).lower()))
+            comments = (tag == "article" and top.article) or not found.isdisjoint(COMMENTS)
+            if comments or tag == "form" or (tag == "header" and not top.article) or not found.isdisjoint(LABELS):
+                self.labelled.append((labelled, comments or self.labelled[labelled][1]))
+                labelled = len(self.labelled) - 1
         kind = re.sub(r"[^a-z]+", "-", (given.get("class") or "").lower()).strip("-")
         self.parts += tag in PARTS
-        part = self.parts if tag in PARTS else self.part()
-        self.open.append(_Open(tag, f"{tag}.{kind}" if kind else tag, foreign or self.dropped(), part))
+        closable = len(self.open) if tag == "p" or tag in _CLOSED_BY else -1 if tag in _CONTAINERS else top.closable
+        self.push(
+            _Open(
+                tag,
+                (*top.path[: DEPTH - 1], f"{tag}.{kind}" if kind else tag),
+                top.dropped or tag in DROPPED,
+                top.article or tag == "article",
+                self.parts if tag in PARTS else top.part,
+                labelled,
+                closable,
+            )
+        )
 
     def _end_implied(self, tag: str) -> None:
         """Close what the start of a block closes: an open paragraph, list item or cell."""
-        for at in range(len(self.open) - 1, -1, -1):
+        at = self.top().closable
+        while at >= 0:
             name = self.open[at].tag
-            if name == "p" or tag in _CLOSED_BY.get(name, ()):
-                del self.open[at:]
-            elif name in _CONTAINERS:
+            if name == "p" or tag in _CLOSED_BY[name]:
+                self.close_from(at)
                 return
+            at = self.open[at - 1].closable if at and name not in _CONTAINERS else -1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
+        if not self.counts[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at].tag == tag:
-                del self.open[at:]
+                self.close_from(at)
                 return
             if self.open[at].tag in _CONTAINERS and tag not in _CONTAINERS:
                 return
@@ -138,26 +189,37 @@ class _Reader(HTMLParser):
         """``<![`` starts a comment in HTML, whatever follows."""
         return self.parse_bogus_comment(i, report)
 
-    def dropped(self) -> bool:
-        return bool(self.open) and self.open[-1].dropped
-
-    def part(self) -> int:
-        return self.open[-1].part if self.open else 0
-
     def handle_data(self, data: str) -> None:
-        if not self.dropped():
+        if not self.top().dropped:
             self.text.append(data)
             if any(o.tag == "a" for o in self.open[-4:]):
                 self.linked += len(data.strip())
 
 
+def _unlinked(blocks: Iterable[Block]) -> int:
+    return sum(max(len(b.text) - b.linked, 0) for b in blocks)
+
+
 def read_blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order, without scripts, menus and other labelled parts."""
+    """The text blocks of a page in order, without scripts, menus and other labelled parts.
+
+    Labels also stand on elements around a whole page. Where nearly all text of
+    a page is in one labelled element, that element and those around it stay;
+    only readers' comments always go.
+    """
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader.flush()
-    return reader.blocks
+    own: dict[int, int] = defaultdict(int)
+    for block in reader.blocks:
+        own[block.labelled] += max(len(block.text) - block.linked, 0)
+    kept, largest = {0}, max((n for n in own if not reader.labelled[n][1]), key=lambda n: own[n], default=0)
+    if own[largest] >= max(PAGE_CHARS, PAGE_TIMES * own[0]):
+        while largest:
+            kept.add(largest)
+            largest = reader.labelled[largest][0]
+    return [b for b in reader.blocks if b.labelled in kept]
 
 
 def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
@@ -168,6 +230,7 @@ def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     length = {p: sum(max(len(b.text) - b.linked, 0) for b in g) / len(g) for p, g in groups.items()}
     marks = {p: sum(len(_PUNCTUATION.findall(b.text)) * (1 - min(b.linked / len(b.text), 1)) for b in g) / len(g) for p, g in groups.items()}
 
+    @cache
     def near(a: tuple[str, ...], b: tuple[str, ...]) -> float:
         if a[:-1] == b[:-1]:
             return 1.0
@@ -216,9 +279,11 @@ def paths_beside(chosen: set[tuple[str, ...]], paths: set[tuple[str, ...]]) -> s
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by an empty line, or nothing."""
     blocks = read_blocks(html or "")
-    marked = any(b.article for b in blocks)
-    if marked:
-        blocks = [b for b in blocks if b.article]
+    articles, others = [b for b in blocks if b.article], [b for b in blocks if not b.article]
+    # Articles with less text than the rest of the page announce other pages.
+    marked = bool(articles) and _unlinked(articles) >= _unlinked(others)
+    if articles:
+        blocks = articles if marked else others
     chosen = content_paths(blocks)
     if not any(b.part for b in blocks):
         return "\n\n".join(b.text for b in blocks if b.path in chosen)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -66,6 +67,34 @@ def test_short_parts_of_long_prose_stay(frame):
     assert found[6:-6] == short and len(found) == 12 + len(short)
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div class='site has-sidebar'>{}</div>",
+        "<div class='no-comments'>{}</div>",
+        "<div class='wrap social'><div id='promo'>{}</div></div><p>Imprint</p>",
+        "<form action='/page.aspx'>{}</form>",
+        "<article><a href=1>Next story</a></article><div class='text'>{}</div><article><h3>Other story</h3><p>Soon.</p></article>",
+    ],
+)
+def test_wrappers_and_teasers_do_not_hide_the_prose(frame):
+    prose = [f"Paragraph {i} tells something, at some length, about the subject. " * 4 for i in range(8)]
+    foreign = "<nav><a href=1>Home</a></nav><div class='sidebar'><p>Something else, beside it.</p></div>"
+    readers = "<div class='comments'>" + "<p>I have a long opinion on this, and here it is.</p>" * 80 + "</div>"
+    page = frame.format(foreign + "".join(f"<p>{p}</p>" for p in prose) + readers)
+    assert html.main_text(f"<body>{page}<footer>Nobody</footer></body>") == "\n\n".join(p.strip() for p in prose)
+
+
+@pytest.mark.parametrize("tags", ["<div>", "<div>word ", "<h1>word ", "<b>word", "<div class=a><b></i></section>", "<ul><li>word"])
+def test_time_grows_with_the_page_however_deep_it_is(tags):
+    def seconds(count: int) -> float:
+        start = time.process_time()
+        html.main_text(tags * count)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.02)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<b", ">", "<![", "]]>", "<!--", "-->", "</", "&amp", "<script>", "text ", "<a href='", '"', "<td>", "</div>"])).map("".join))
 def test_any_markup_can_be_read(text):
