@@ -2,8 +2,9 @@
 
 Messages point to the message they answer. Self-joins that double their reach
 each round give every message the root it hangs on, the depth and the total
-score of the path above it, so deep trees take few rounds. Each tree
-contributes its best path from the root to a leaf, one conversation.
+score of the path above it, so deep trees take few rounds. The paths from the
+root to each leaf are ranked by score, and as many as asked for become one
+conversation each.
 """
 
 from __future__ import annotations
@@ -34,13 +35,15 @@ def unescape(text: str) -> str:
     return re.sub(rf"<\|\\(\\*)(?={_CONTROL})", r"<|\1", text)
 
 
-def best_paths(messages: DataFrame) -> DataFrame:
-    """The messages on the best root-to-leaf path of every tree, with ``depth`` from 0.
+def best_paths(messages: DataFrame, paths: int | None = 1) -> DataFrame:
+    """The messages on the best root-to-leaf paths of every tree, with ``depth`` from 0.
 
     ``messages`` has ``tree``, ``message`` (unique in its tree), ``parent``
-    (NULL for a root) and ``score``. The path with the highest total score
-    wins, the longer one among equals, then that with the smallest leaf. Where a
-    tree has several roots, they compete. Messages whose ancestors are missing
+    (NULL for a root) and ``score``. Returns ``tree``, ``path`` (the leaf that
+    the path leads to), ``message`` and ``depth``, for at most ``paths`` paths
+    of a tree, or all of them for None. The path with the highest total score
+    comes first, the longer one among equals, then that with the smallest leaf.
+    Where a tree has several roots, they compete. Messages whose ancestors are missing
     or form a circle hang on no root and are left out. NULL scores count as 0.
     """
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
@@ -63,19 +66,22 @@ def best_paths(messages: DataFrame) -> DataFrame:
         reaches.append(reach)
     parents = messages.where("parent is not null").select("tree", F.col("parent").alias("message")).distinct()
     rooted = reach.where("up is null")
-    rank = F.struct(-F.col("total"), -F.col("length"), "message")
-    best = rooted.join(parents, ["tree", "message"], "left_anti").groupBy("tree")
-    best = store(best.agg(F.min_by(F.struct("message", "length"), rank).alias("leaf"), F.count(F.lit(1)).alias("leaves")))
+    leaves = store(rooted.join(parents, ["tree", "message"], "left_anti").select("tree", F.col("message").alias("path"), "total", "length"))
     # A tree with one leaf is a single path.
-    single = rooted.join(best.where("leaves = 1"), "tree").select("tree", "message", (F.col("length") - 1).alias("depth"))
+    alone = store(leaves.groupBy("tree").agg(F.max("path").alias("path"), F.count(F.lit(1)).alias("leaves")).where("leaves = 1"))
+    single = rooted.join(alone, "tree").select("tree", "path", "message", (F.col("length") - 1).alias("depth"))
+    chosen = leaves.join(alone, "tree", "left_anti")
+    if paths is not None:
+        order = Window.partitionBy("tree").orderBy(F.desc("total"), F.desc("length"), "path")
+        chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= paths)
     # In the others, every member of the path is a number of steps above the leaf: go there by powers of two.
-    path = best.where("leaves > 1").select("tree", "leaf.*", F.explode(F.sequence(F.lit(0), F.col("leaf.length") - 1)).alias("steps"))
+    path = chosen.select("tree", "path", F.col("path").alias("message"), "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("steps"))
     path = path.withColumn("depth", F.col("length") - 1 - F.col("steps"))
     for power in reversed(range(len(reaches))):
         jump = reaches[power].select("tree", "message", "up")
         moved = F.when(F.col("steps").bitwiseAND(F.lit(1 << power)) > 0, F.col("up")).otherwise(F.col("message"))
-        path = path.join(jump, ["tree", "message"]).select("tree", moved.alias("message"), "steps", "depth")
-    return single.unionByName(path.select("tree", "message", "depth"))
+        path = path.join(jump, ["tree", "message"]).select("tree", "path", moved.alias("message"), "steps", "depth")
+    return single.unionByName(path.select("tree", "path", "message", "depth"))
 
 
 def conversation_trees(conversations: DataFrame) -> DataFrame:
@@ -115,15 +121,16 @@ def parse_turn(formatted: str) -> tuple[str, str]:
     return unescape(role), unescape(text)
 
 
-def format_trees(messages: DataFrame) -> DataFrame:
-    """The best path of every tree as formatted turns, each with its ``depth`` in the conversation.
+def format_trees(messages: DataFrame, paths: int | None = 1) -> DataFrame:
+    """The best ``paths`` of every tree as formatted turns, each with its ``depth`` in the conversation.
 
     ``messages`` has the columns of :func:`best_paths`, ``conv_id``, ``role``
-    and ``text``; see :func:`format_turns` for the result.
+    and ``text``; see there for ``paths`` and ``path``, and :func:`format_turns`
+    for the other columns. A conversation is the turns with one ``conv_id`` and ``path``.
     """
     rows = store(messages.select("conv_id", "tree", "message", "parent", "score", "role", "text"))
-    chosen = rows.drop("parent", "score").join(best_paths(rows), ["tree", "message"])
-    return format_turns(chosen).select("conv_id", "depth", "formatted", "loss_start", "loss_length")
+    chosen = rows.drop("parent", "score").join(best_paths(rows, paths), ["tree", "message"])
+    return format_turns(chosen).select("conv_id", "path", "depth", "formatted", "loss_start", "loss_length")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -131,7 +138,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     One row per conversation: ``n_turns``, ``turns_sha256`` over role, newline,
     text, newline of each turn, ``loss_chars`` and ``loss_sha256`` of the text
-    that counts for the loss, and ``formatted_chars``. Turns are sorted and then
+    that counts for the loss, ``formatted_chars`` and ``path``. Turns are sorted and then
     read as a stream, so a long conversation is never held as a whole.
     """
 
@@ -142,12 +149,12 @@ def read_back(formatted: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_pylist([{**state, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}], schema=result)
 
         for batch in batches:
-            for conv, _, text, start, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if state is None or conv != current:
+            for conv, path, _, text, start, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if state is None or (conv, path) != current:
                     if state is not None:
                         yield closed()
-                    current, turns, loss = conv, hashlib.sha256(), hashlib.sha256()
-                    state = {"conv_id": conv, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+                    current, turns, loss = (conv, path), hashlib.sha256(), hashlib.sha256()
+                    state = {"conv_id": conv, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "path": path}
                 role, said = parse_turn(text)
                 turns.update(f"{role}\n{said}\n".encode("utf-8", "surrogatepass"))
                 learned = unescape(text[start : start + length])
@@ -158,7 +165,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
         if state is not None:
             yield closed()
 
-    conv = formatted.schema["conv_id"].dataType
+    conv, path_type = formatted.schema["conv_id"].dataType, formatted.schema["path"].dataType
     result = pa.schema(
         [
             ("conv_id", to_arrow_type(conv)),
@@ -167,8 +174,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
             ("loss_chars", pa.int64()),
             ("loss_sha256", pa.string()),
             ("formatted_chars", pa.int64()),
+            ("path", to_arrow_type(path_type)),
         ]
     )
-    names = f"conv_id {conv.simpleString()}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    ordered = formatted.select("conv_id", "depth", "formatted", "loss_start", "loss_length").repartition("conv_id").sortWithinPartitions("conv_id", "depth")
+    names = f"conv_id {conv.simpleString()}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, path {path_type.simpleString()}"
+    turns = formatted.select("conv_id", "path", "depth", "formatted", "loss_start", "loss_length")
+    ordered = turns.repartition("conv_id", "path").sortWithinPartitions("conv_id", "path", "depth")
     return ordered.mapInArrow(run, names)

@@ -188,5 +188,27 @@ def test_best_branch_of_a_reply_tree(spark):
     assert paths == [("a", 0, 1), ("a", 1, 2), ("a", 2, 4), ("a", 3, 5), ("b", 0, 1), ("b", 1, 2)]
 
 
+def test_all_branches_become_conversations(spark):
+    made = random.Random(6)
+    # Invented reply trees: each message answers an earlier one or starts a thread.
+    trees = {t: {m: made.choice([None, *range(max(0, m - 6), m)]) if m else None for m in range(40)} for t in range(5)}
+    rows = [(t, str(t), m, up, float(made.randint(0, 3)), "user", f"{t}:{m}") for t, tree in trees.items() for m, up in tree.items()]
+    score = {(r[0], r[2]): r[4] for r in rows}
+    expected = []
+    for t, tree in trees.items():
+        for leaf in set(tree) - set(tree.values()):
+            path = [leaf]
+            while tree[path[-1]] is not None:
+                path.append(tree[path[-1]])
+            expected.append((t, -sum(score[t, m] for m in path), -len(path), leaf, path[::-1]))
+    expected.sort()
+    table = spark.createDataFrame(rows, "conv_id long, tree string, message long, parent long, score double, role string, text string")
+    for paths in (None, 3):
+        chosen = [e for i, e in enumerate(expected) if paths is None or sum(o[0] == e[0] for o in expected[:i]) < paths]
+        found = {(r["conv_id"], r["path"]): r for r in chat.read_back(chat.format_trees(table, paths)).collect()}
+        digests = {(t, leaf): hashlib.sha256("".join(f"user\n{t}:{m}\n" for m in path).encode()).hexdigest() for t, _, _, leaf, path in chosen}
+        assert {k: r["turns_sha256"] for k, r in found.items()} == digests
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_json(os.environ["TOKENIZER_DIR"]) == tokenizer_json()
