@@ -57,7 +57,7 @@ def find_contaminated(
     ``n_shingles``, ``n_found`` and ``containment``. Items that are equal in
     their shingles are searched once. Items without words are never found, and
     items of fewer than five words only in documents that consist of them. Rows
-    that share an id count as one document; rows with a NULL id are not
+    that share an id count as one document with all their shingles; rows with a NULL id are not
     searched, as a finding could not name them.
     """
     known = items.select(F.col(item_col).alias("item"), F.array_sort(shingles(F.col(text_col))).alias("shingles"))
@@ -66,14 +66,14 @@ def find_contaminated(
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
     probes = texts.select("doc", F.explode(shingles(F.col("text"))).alias("hash"))
     pairs = store(probes.join(broadcast_if_small(store(sketches(known, containment))), "hash").select("doc", "group").distinct())
-    # Only the documents of a pair are read again.
-    wanted = texts.join(broadcast_if_small(pairs), "doc").select("doc", "group", shingles(F.col("text")).alias("own"))
-    found = F.size(F.array_intersect("shingles", "own"))
-    verified = wanted.join(broadcast_if_small(known), "group").select(
-        F.col("doc").alias(id_col), "items", F.size("shingles").alias("n_shingles"), found.alias("n_found")
-    )
+    # The documents of a pair are read again, each once, and matched shingle by shingle.
+    named = broadcast_if_small(pairs.select("doc").distinct())
+    own = texts.join(named, "doc", "left_semi").select("doc", F.explode(shingles(F.col("text"))).alias("hash")).distinct()
+    sought = pairs.join(broadcast_if_small(known.select("group", "shingles")), "group").select("doc", "group", F.explode("shingles").alias("hash"))
+    counts = sought.join(own, ["doc", "hash"]).groupBy("doc", "group").agg(F.count(F.lit(1)).alias("n_found"))
+    verified = counts.join(broadcast_if_small(known.select("group", "items", F.size("shingles").alias("n_shingles"))), "group")
     verified = verified.where(F.col("n_found") >= containment * F.col("n_shingles") - 1e-9)
-    verified = verified.groupBy(id_col, "items", "n_shingles").agg(F.max("n_found").alias("n_found"))
+    verified = verified.select(F.col("doc").alias(id_col), "items", "n_shingles", F.col("n_found").cast("int").alias("n_found"))
     return verified.withColumn("containment", F.col("n_found") / F.col("n_shingles"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import re
 
 import numpy as np
 import pytest
@@ -92,6 +93,28 @@ def test_items_are_found_inside_long_documents(spark):
     assert decontaminate.find_contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_findings_are_those_of_all_pairs(spark):
+    """Documents made of damaged parts of items, and one that holds every item."""
+    made = random.Random(12)
+    items = [(i, prose(100 + i, made.choice([3, 6, 12, 30, 60]))) for i in range(60)]
+    docs = []
+    for d in range(150):
+        words = made.choice(items)[1].split()
+        for _ in range(made.randint(0, 3)):
+            words[made.randrange(len(words))] = "changed"
+        docs.append((d, f"{prose(d, made.randint(0, 40))} {' '.join(words)} {prose(500 + d, 20)}"))
+    docs.append((150, " ".join(text for _, text in items)))
+
+    def cut(text: str) -> set[tuple[str, ...]]:
+        words = re.findall(r"\w+", text.lower())
+        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+
+    sets = {i: cut(text) for i, text in items}
+    expected = {(d, i): len(own & cut(text)) for d, text in docs for i, own in sets.items() if len(own & cut(text)) >= 0.8 * len(own) - 1e-9}
+    found = decontaminate.find_contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], i): r["n_found"] for r in found.collect() for i in r["items"]} == expected
+
+
 def test_sketches_miss_no_contained_item(spark):
     """Any document with enough shingles of an item has one of its sketch."""
     sizes = [1, 2, 5, 9, 17, 40, 63, 64, 100]
