@@ -6,6 +6,7 @@ hundred rows).  The result is a model table with one row of parameters per
 key, which can be stored and read back.  ``forecast`` expands each model row
 into its future days, flags holidays with a join, and evaluates the models,
 again one group per key.  Holiday dates are applied to every key.
+``register_forecast`` offers the same to SQL as a table function.
 
 The numerical work is in :mod:`ledgerlens.functions.arima`; it is shipped to
 the Python workers by value, so workers need not have the package installed.
@@ -20,9 +21,10 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult
 
 from ledgerlens.functions import arima, spikes
 from ledgerlens.functions.dates import date_lit, day_sequence
@@ -137,6 +139,35 @@ def forecast(models: DataFrame, key: str, holidays: DataFrame, horizon: int, lev
     )
 
 
+def register_forecast(holidays: DataFrame, name: str = "forecast") -> None:
+    """Make forecasts available to SQL over a table of models whose first column is the key::
+
+        SELECT * FROM forecast(TABLE(models) PARTITION BY (country), 7, 0.8)
+
+    The arguments are the model table, the number of days and the level of the
+    bounds; the rows are those of :func:`forecast`, sorted or not.  The holiday
+    dates (at most one row per calendar day) travel with the function.
+    """
+    known = {row["day"] for row in holidays.select("day").distinct().collect()}
+    values = T.StructType.fromDDL(FORECAST_SCHEMA).fields[1:]
+
+    class Forecast:
+        @staticmethod
+        def analyze(models: AnalyzeArgument, horizon: AnalyzeArgument, level: AnalyzeArgument) -> AnalyzeResult:
+            key = models.dataType.fields[0]
+            return AnalyzeResult(T.StructType([T.StructField(key.name, key.dataType), *values]))
+
+        def eval(self, models: Row, horizon: int, level: float):
+            model = arima.Model(**{name: models[name] for name in _MODEL_FIELDS})
+            days = [models["last_date"] + dt.timedelta(days=h) for h in range(1, horizon + 1)]
+            flags = np.array([int(day in known) for day in days])
+            found = arima.forecast(model, np.array([day.weekday() for day in days]), flags, float(level))
+            for h, (day, *amounts) in enumerate(zip(days, *found, strict=True), 1):
+                yield models[0], day, h, *map(float, amounts)
+
+    holidays.sparkSession.udtf.register(name, F.udtf(Forecast))
+
+
 def seasonal_mean_forecast(series: DataFrame, key: str, start: dt.date, horizon: int, level: float) -> DataFrame:
     """Weekday-mean forecast with normal bounds: for each key and weekday,
     ``m`` and ``s`` are the mean and sample standard deviation of the

@@ -24,6 +24,12 @@ BACKTEST_DAYS = 28
 # Delays of late entrants that the sensitivity report compares, in days.
 SENSITIVITY_DELAYS = (0, 45, 90)
 
+COUNTRY_VOLUME_OUTLOOK = """
+SELECT recipient_country, CAST(ceil(h / 7) AS INT) AS week, min(date) AS first_day, sum(forecast) AS expected_amount
+FROM forecast(TABLE(SELECT * FROM {models}) PARTITION BY (recipient_country), 28, 0.8)
+GROUP BY ALL
+"""
+
 
 def _holidays(spark: SparkSession, base: str) -> DataFrame:
     return FC.holiday_days(inputs(spark, base).holiday_calendar, "US")
@@ -98,6 +104,13 @@ def industry_forecast_365d(spark: SparkSession, base: str) -> DataFrame:
     return tables.replace(table, "industry_forecast_365d").orderBy("platform_industry", "day_of_year")
 
 
+def country_volume_outlook(spark: SparkSession, base: str) -> DataFrame:
+    """Expected payout volume of the next four weeks per recipient country, in
+    cents and by week, asked of the country models in SQL."""
+    FC.register_forecast(_holidays(spark, base))
+    return spark.sql(COUNTRY_VOLUME_OUTLOOK, models=country_forecast_models(spark, base))
+
+
 def seasonal_mean_forecast_by_country(spark: SparkSession, base: str) -> DataFrame:
     """Weekday-mean seven-day forecast per country with normal 80% bounds."""
     start = DEFAULT_PERIOD.end + dt.timedelta(days=1)

@@ -200,3 +200,26 @@ def test_spikes_are_few_and_do_not_depend_on_the_unit():
         assert y[~spike].min() <= cleaned.min() and cleaned.max() <= y[~spike].max()
         for factor in (3, 7, 1000):
             assert (spikes.clean(factor * y, days, holidays)[0] == spike).all()
+
+
+def test_sql_forecasts_are_those_of_the_job(spark):
+    """Made-up series with a weekly pattern; one has no key."""
+    rng = np.random.default_rng(3)
+    rows = [
+        (key, START + dt.timedelta(days=i), float(level * (1 + (i % 7 == 3)) + rng.normal(0, level / 10)))
+        for key, level in (("a", 100), ("b", 5000), (None, 0.1))
+        for i in range(200)
+    ]
+    series = spark.createDataFrame(rows, "country string, date date, daily_amount double")
+    # The last day is the 19th of July; one holiday lies ahead and one behind.
+    holidays = spark.createDataFrame([(dt.date(2018, 7, 22),), (dt.date(2018, 5, 28),)], "day date")
+    models = FC.fit_models(series, "country", holidays)
+    FC.register_forecast(holidays)
+    found = spark.sql("SELECT * FROM forecast(TABLE(SELECT * FROM {models}) PARTITION BY (country), 10, 0.9)", models=models)
+    expected = FC.forecast(models, "country", holidays, 10, 0.9)
+    assert found.schema.simpleString() == expected.schema.simpleString()
+    key = lambda r: (r["country"] or "", r["h"])
+    pairs = list(zip(sorted(found.collect(), key=key), sorted(expected.collect(), key=key), strict=True))
+    assert len(pairs) == 30
+    for a, b in pairs:
+        assert a[:3] == b[:3] and a[3:] == pytest.approx(b[3:], rel=1e-9)
