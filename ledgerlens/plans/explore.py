@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_PERIOD
 from ledgerlens.operators import explore as X
+from ledgerlens.operators import growth_bridge, reach, refunds
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators.merchants import resolve_merchants
 from ledgerlens.operators.restatement import monthly_volume_as_known as volume_as_known
@@ -137,3 +138,21 @@ def platform_stop_risk(spark: SparkSession, base: str) -> DataFrame:
     """How likely active platforms are to stop next month, from mid-year on."""
     year = DEFAULT_PERIOD.end.year
     return stop_risk(inputs(spark, base).payouts, dt.date(year, 6, 30), DEFAULT_PERIOD.end)
+
+
+def recipient_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Different recipients of the 7, 28, 90 and 365 days up to each month end,
+    overall, per country and per industry, from stored daily summaries."""
+    t = inputs(spark, base)
+    summaries = store(spark, base).replace(reach.recipient_days(t.payouts, t.industries, t.countries), "recipient_days")
+    return reach.recipients_in_periods(summaries, reach.month_end_periods(summaries))
+
+
+def volume_growth_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """Each month's change in volume by new, returned, grown, shrunk and stopped platforms."""
+    return growth_bridge.volume_growth_bridge(inputs(spark, base).payouts)
+
+
+def refunds_matched(spark: SparkSession, base: str) -> DataFrame:
+    """The earlier payouts that each refund takes back, and how soon."""
+    return refunds.refunds_matched(inputs(spark, base).payouts)

@@ -228,3 +228,40 @@ WITH once AS (
 )
 SELECT *, amount - LAG(amount) OVER (PARTITION BY month ORDER BY as_of) AS amount_change FROM known
 """
+
+VOLUME_GROWTH_BRIDGE = f"""
+WITH once AS (
+  SELECT DISTINCT payout_id, platform_id, CAST({_MONTH} AS DATE) AS month, amount
+  FROM payouts WHERE date IS NOT NULL AND platform_id IS NOT NULL
+), monthly AS (
+  SELECT platform_id, month, COALESCE(SUM(amount), 0) AS volume, MIN(month) OVER (PARTITION BY platform_id) AS first_month
+  FROM once GROUP BY platform_id, month
+), earlier AS (
+  SELECT platform_id, CAST(month + INTERVAL 1 MONTH AS DATE) AS month, volume FROM monthly
+), both_months AS (
+  SELECT month, CASE WHEN m.volume IS NULL THEN 'stopped' WHEN month = m.first_month THEN 'new' WHEN e.volume IS NULL THEN 'returned'
+                     WHEN m.volume > e.volume THEN 'grown' ELSE 'shrunk' END AS driver,
+         COALESCE(m.volume, 0) - COALESCE(e.volume, 0) AS change
+  FROM monthly m FULL JOIN earlier e USING (platform_id, month)
+)
+SELECT month, driver, COUNT(*) AS platforms, CAST(SUM(change) AS BIGINT) AS amount_change
+FROM both_months WHERE month <= (SELECT MAX(month) FROM once) GROUP BY month, driver
+"""
+
+# The exact numbers that the estimates of the recipient reach come close to.
+EXACT_RECIPIENT_REACH = f"""
+WITH dated AS (
+  SELECT DISTINCT {_D} AS day, platform_id, recipient_id FROM payouts WHERE date IS NOT NULL AND recipient_id IS NOT NULL
+), scoped AS (
+  SELECT 'all' AS scope, NULL AS scope_value, day, recipient_id FROM dated
+  UNION SELECT 'country', country, day, recipient_id FROM dated LEFT JOIN countries ON merchant_id = recipient_id
+  UNION SELECT 'industry', industry, day, recipient_id FROM dated LEFT JOIN industries ON merchant_id = platform_id
+), ends AS (
+  SELECT DISTINCT last_day(CAST(range AS DATE)) AS period_end
+  FROM range((SELECT CAST(MIN(day) AS TIMESTAMP) FROM dated), (SELECT CAST(MAX(day) + 1 AS TIMESTAMP) FROM dated), INTERVAL 1 DAY)
+)
+SELECT scope, scope_value, period_end, days, COUNT(DISTINCT recipient_id) AS recipients
+FROM scoped JOIN ends ON day <= period_end CROSS JOIN (SELECT UNNEST([7, 28, 90, 365]) AS days)
+WHERE day > period_end - CAST(days AS INTEGER)
+GROUP BY ALL
+"""
