@@ -74,13 +74,15 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([row])
 
 
-def fit_models(series: DataFrame, key: str, holidays: DataFrame, value: str = "daily_amount") -> DataFrame:
+def fit_models(series: DataFrame, key: str, holidays: DataFrame, value: str = "daily_amount", horizon: int | None = None) -> DataFrame:
     """One model row per distinct ``key`` (NULL included) of a daily series,
-    fitted after spikes and dips are replaced."""
+    fitted after spikes and dips are replaced.  ``horizon`` is the number of
+    days that SQL may ask of the models; NULL sets no limit."""
     prepared = _flag_holidays(
         series.select(F.col(key).alias("series_key"), "date", F.col(value).cast("double").alias("value")), holidays
     )
-    return prepared.groupBy("series_key").applyInPandas(_fit_group, MODEL_SCHEMA).withColumnRenamed("series_key", key)
+    models = prepared.groupBy("series_key").applyInPandas(_fit_group, MODEL_SCHEMA)
+    return models.withColumnRenamed("series_key", key).withColumn("horizon", F.lit(horizon).cast("int"))
 
 
 def _clean_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -145,7 +147,8 @@ def register_forecast(holidays: DataFrame, name: str = "forecast") -> None:
         SELECT * FROM forecast(TABLE(models) PARTITION BY (country), 7, 0.8)
 
     The arguments are the model table, the number of days and the level of the
-    bounds; the rows are those of :func:`forecast`, sorted or not.  The holiday
+    bounds; the rows are those of :func:`forecast`, sorted or not.  More days than
+    the models' ``horizon`` are an error.  The holiday
     dates (at most one row per calendar day) travel with the function.
     """
     known = {row["day"] for row in holidays.select("day").distinct().collect()}
@@ -158,6 +161,8 @@ def register_forecast(holidays: DataFrame, name: str = "forecast") -> None:
             return AnalyzeResult(T.StructType([T.StructField(key.name, key.dataType), *values]))
 
         def eval(self, models: Row, horizon: int, level: float):
+            if models["horizon"] is not None and horizon > models["horizon"]:
+                raise ValueError(f"these models forecast at most {models['horizon']} days, not {horizon}")
             model = arima.Model(**{name: models[name] for name in _MODEL_FIELDS})
             days = [models["last_date"] + dt.timedelta(days=h) for h in range(1, horizon + 1)]
             flags = np.array([int(day in known) for day in days])

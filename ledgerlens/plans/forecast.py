@@ -30,6 +30,13 @@ FROM forecast(TABLE(SELECT * FROM {models}) PARTITION BY (recipient_country), 28
 GROUP BY ALL
 """
 
+# Stored models are named by table; their first column is the key of the series.
+STORED_FORECAST = """
+SELECT '{model}' AS model, {key} AS series_key, timestamp_micros(unix_date(date) * 86400000000) AS forecast_timestamp,
+       forecast AS forecast_value, lower AS confidence_interval_lower_bound, upper AS confidence_interval_upper_bound
+FROM forecast(TABLE({table}) PARTITION BY ({key}), {horizon}, {level})
+"""
+
 
 def _holidays(spark: SparkSession, base: str) -> DataFrame:
     return FC.holiday_days(inputs(spark, base).holiday_calendar, "US")
@@ -54,13 +61,13 @@ def forecast_input_cleaned(spark: SparkSession, base: str) -> DataFrame:
 
 def country_forecast_models(spark: SparkSession, base: str) -> DataFrame:
     """Fit and store one model per recipient country."""
-    models = FC.fit_models(_country_series(spark, base), "recipient_country", _holidays(spark, base))
+    models = FC.fit_models(_country_series(spark, base), "recipient_country", _holidays(spark, base), horizon=COUNTRY_HORIZON)
     return store(spark, base).replace(models, "country_forecast_models")
 
 
 def industry_forecast_models(spark: SparkSession, base: str) -> DataFrame:
     """Fit and store one model per platform industry."""
-    models = FC.fit_models(_industry_series(spark, base), "platform_industry", _holidays(spark, base))
+    models = FC.fit_models(_industry_series(spark, base), "platform_industry", _holidays(spark, base), horizon=INDUSTRY_HORIZON)
     return store(spark, base).replace(models, "industry_forecast_models")
 
 
@@ -69,7 +76,9 @@ def country_forecast_7d(spark: SparkSession, base: str) -> DataFrame:
     history, one continuous table sorted by country and date; stored."""
     tables = store(spark, base)
     series = tables.replace(_country_series(spark, base), "country_daily_series")
-    models = tables.replace(FC.fit_models(series, "recipient_country", _holidays(spark, base)), "country_forecast_models")
+    models = tables.replace(
+        FC.fit_models(series, "recipient_country", _holidays(spark, base), horizon=COUNTRY_HORIZON), "country_forecast_models"
+    )
     predicted = FC.forecast(models, "recipient_country", _holidays(spark, base), COUNTRY_HORIZON, COUNTRY_LEVEL)
     history = series.select(
         "date",
@@ -94,7 +103,7 @@ def industry_forecast_365d(spark: SparkSession, base: str) -> DataFrame:
     numbered 1..365; stored."""
     tables = store(spark, base)
     models = tables.replace(
-        FC.fit_models(_industry_series(spark, base), "platform_industry", _holidays(spark, base)),
+        FC.fit_models(_industry_series(spark, base), "platform_industry", _holidays(spark, base), horizon=INDUSTRY_HORIZON),
         "industry_forecast_models",
     )
     predicted = FC.forecast(models, "platform_industry", _holidays(spark, base), INDUSTRY_HORIZON, INDUSTRY_LEVEL)
@@ -106,9 +115,29 @@ def industry_forecast_365d(spark: SparkSession, base: str) -> DataFrame:
 
 def country_volume_outlook(spark: SparkSession, base: str) -> DataFrame:
     """Expected payout volume of the next four weeks per recipient country, in
-    cents and by week, asked of the country models in SQL."""
+    cents and by week, asked of country models for 28 days in SQL."""
+    holidays = _holidays(spark, base)
+    FC.register_forecast(holidays)
+    models = FC.fit_models(_country_series(spark, base), "recipient_country", holidays, horizon=28)
+    return spark.sql(COUNTRY_VOLUME_OUTLOOK, models=store(spark, base).replace(models, "country_outlook_models"))
+
+
+def forecast_in_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Forecasts in cents that two SQL statements ask of the stored country and
+    industry models, which are brought up to date first."""
+    country_forecast_models(spark, base)
+    industry_forecast_models(spark, base)
     FC.register_forecast(_holidays(spark, base))
-    return spark.sql(COUNTRY_VOLUME_OUTLOOK, models=country_forecast_models(spark, base))
+    tables = store(spark, base)
+    asked = [
+        ("country", "recipient_country", COUNTRY_HORIZON, COUNTRY_LEVEL),
+        ("industry", "platform_industry", INDUSTRY_HORIZON, INDUSTRY_LEVEL),
+    ]
+    found = [
+        spark.sql(STORED_FORECAST.format(model=model, key=key, table=tables.sql_name(f"{model}_forecast_models"), horizon=days, level=level))
+        for model, key, days, level in asked
+    ]
+    return reduce(DataFrame.unionByName, found)
 
 
 def seasonal_mean_forecast_by_country(spark: SparkSession, base: str) -> DataFrame:
@@ -202,7 +231,10 @@ def _stored_projection_tables(spark: SparkSession, base: str) -> tuple[DataFrame
     tables.write(S.hospitality_curves(facts), "hospitality_curves")
     tables.write(S.industry_daily_series(facts), "industry_daily_series")
     holidays = _holidays(spark, base)
-    models = tables.replace(FC.fit_models(tables.read("industry_daily_series"), "platform_industry", holidays), "industry_forecast_models")
+    models = tables.replace(
+        FC.fit_models(tables.read("industry_daily_series"), "platform_industry", holidays, horizon=INDUSTRY_HORIZON),
+        "industry_forecast_models",
+    )
     predicted = FC.forecast(models, "platform_industry", holidays, INDUSTRY_HORIZON, INDUSTRY_LEVEL)
     tables.write(
         predicted.select(F.col("h").cast("long").alias("day_of_year"), "platform_industry", F.col("forecast").alias("daily_amount")),

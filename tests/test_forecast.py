@@ -5,10 +5,13 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import arima, spikes
 from ledgerlens.operators import forecast as FC
+from ledgerlens.plans import forecast as jobs
+from ledgerlens.plans.common import store
 
 START = dt.date(2018, 1, 1)
 
@@ -108,8 +111,6 @@ def test_spark_fit_store_and_forecast(spark, scratch_dir):
 
 
 def test_country_forecast_job_shape(spark, sf0001):
-    from ledgerlens.plans import forecast as jobs
-
     out = jobs.country_forecast_7d(spark, sf0001)
     future = out.where(F.col("date") > F.lit("2018-12-31").cast("date"))
     keys = out.select("recipient_country").distinct().count()
@@ -124,8 +125,6 @@ def test_country_forecast_job_shape(spark, sf0001):
 def test_industry_backtest_scores_the_held_out_days(spark, sf001):
     from ledgerlens.operators import series as S
     from ledgerlens.plans import common
-    from ledgerlens.plans import forecast as jobs
-
     scores = {r.platform_industry: r for r in jobs.forecast_backtest_by_industry(spark, sf001).collect()}
     held = (
         S.industry_daily_series(common.enriched(spark, sf001))
@@ -223,3 +222,28 @@ def test_sql_forecasts_are_those_of_the_job(spark):
     assert len(pairs) == 30
     for a, b in pairs:
         assert a[:3] == b[:3] and a[3:] == pytest.approx(b[3:], rel=1e-9)
+
+
+def test_stored_models_answer_sql_within_their_horizon(spark, sf0001):
+    found = jobs.forecast_in_sql(spark, sf0001).toPandas()
+    assert (found["confidence_interval_lower_bound"] >= 0).all()
+    assert (found["confidence_interval_lower_bound"] <= found["forecast_value"]).all()
+    assert (found["forecast_value"] <= found["confidence_interval_upper_bound"]).all()
+    days = found.fillna({"series_key": "-"}).groupby(["model", "series_key"])["forecast_timestamp"].agg(["count", "min"]).reset_index()
+    assert set(zip(days["model"], days["count"])) == {("country", 7), ("industry", 365)}
+    assert set(days["min"].astype(str)) == {"2019-01-01"}
+
+    def country(row):
+        return row["recipient_country"] or "-", row["date"]
+
+    expected = {country(r): r for r in jobs.country_forecast_7d(spark, sf0001).where("date >= '2019-01-01'").collect()}
+    mine = found[found["model"] == "country"].fillna({"series_key": "-"})
+    assert len(mine) == len(expected)
+    for row in mine.itertuples():
+        other = expected[row.series_key, row.forecast_timestamp.date()]
+        assert row.forecast_value == pytest.approx(100 * other["daily_amount"])
+        assert row.confidence_interval_upper_bound == pytest.approx(100 * other["ci_80_upper"])
+
+    table = store(spark, sf0001).sql_name("country_forecast_models")
+    with pytest.raises(PythonException, match="at most 7 days"):
+        spark.sql(f"SELECT * FROM forecast(TABLE({table}) PARTITION BY (recipient_country), 8, 0.8)").collect()
