@@ -155,4 +155,5 @@ def volume_growth_bridge(spark: SparkSession, base: str) -> DataFrame:
 
 def refunds_matched(spark: SparkSession, base: str) -> DataFrame:
     """The earlier payouts that each refund takes back, and how soon."""
-    return refunds.refunds_matched(inputs(spark, base).payouts)
+    lines = store(spark, base).replace(refunds.payout_lines(inputs(spark, base).payouts), "payout_lines")
+    return refunds.match_refunds(lines)

@@ -10,7 +10,7 @@ import pytest
 from compare import duckdb_over
 from ledgerlens.operators.growth_bridge import volume_growth_bridge
 from ledgerlens.operators.reach import recipient_days, recipients_in_periods
-from ledgerlens.operators.refunds import refunds_matched
+from ledgerlens.operators.refunds import match_refunds, payout_lines
 from ledgerlens.plans import explore
 from ledgerlens.plans.explore_sql import EXACT_RECIPIENT_REACH
 from ledgerlens.sources.schemas import COUNTRIES, INDUSTRIES, PAYOUTS
@@ -87,13 +87,14 @@ def test_refunds_equal_a_plain_loop(spark):
         for n in range(1500)
     ]
     rows += rows[::7]
-    assert ordered(refunds_matched(spark.createDataFrame(rows, PAYOUTS)).collect()) == ordered(oldest_first(rows))
+    assert ordered(match_refunds(payout_lines(spark.createDataFrame(rows, PAYOUTS))).collect()) == ordered(oldest_first(rows))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_refunds_of_the_stored_payouts(spark, folder):
-    payouts = read_input(spark, f"{DATA_DIR}/{folder}", "payouts")
-    assert ordered(refunds_matched(payouts).collect()) == ordered(oldest_first(map(tuple, payouts.collect())))
+    base = f"{DATA_DIR}/{folder}"
+    payouts = read_input(spark, base, "payouts")
+    assert ordered(explore.refunds_matched(spark, base).collect()) == ordered(oldest_first(map(tuple, payouts.collect())))
 
 
 def test_each_driver_of_the_growth_bridge(spark):
