@@ -9,7 +9,9 @@ in their rarest common posting. Sets that meet are compared in full, in three st
    This joins most copies of one text.
 2. Sets are compared with the larger groups that they meet. A group is one
    partner, whose members are read in blocks and looked up by their shingles.
-3. Sets that are still alone are compared with those that were alone before.
+3. Sets outside these groups are compared with each other: large families, which
+   resemble one leader but not enough to be linked with it, in blocks like groups,
+   the others in pairs.
 
 No pair is left out because others are alike: each that shares enough postings
 is compared, unless it is connected already.
@@ -36,6 +38,8 @@ COORDINATES, MATCHES = 32, 13
 NAME_BITS = 40
 # Members of a group that are looked up together, and sets that are compared with them by one task.
 BLOCK, PART = 256, 4096
+# Sets that make a family large, so that its pairs are not listed.
+FAMILY = 32
 
 _FACTORS = np.random.default_rng(13).integers(1 << 62, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -120,24 +124,54 @@ def _groups_met(posted: DataFrame) -> DataFrame:
     return posted.join(partners, "posting").where(larger).select("set_id", "met", "met_size").distinct()
 
 
-def _singles_met(sets: DataFrame) -> DataFrame:
-    """``(set_id, block)``: pairs of sets that share enough postings, one of them still ``alone``.
+def _families(singles: DataFrame, led: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(set_id, family, family_size, number)``: the sets of large families, each in one of its family's blocks.
 
-    ``sets`` has ``set_id``, ``own`` and ``alone``.
+    A family shares enough postings with one leader without being similar to it.
+    Sets that are ``attached`` to different groups are different families.
     """
-    posted = _posted(sets, "own", "alone")
-    other = posted.where("alone").select("posting", F.col("set_id").alias("block"), F.col("own").alias("other"))
+    lead = sets.select(F.col("set_id").alias("block"), F.col("own").alias("lead"))
+    near = singles.join(led, "set_id").join(lead, "block").where(F.size(F.array_intersect("own", "lead")) >= MATCHES)
+    near = near.select("set_id", F.xxhash64("block", "attached").alias("family"))
+    large = near.groupBy("family").agg(F.count(F.lit(1)).alias("family_size")).where(F.col("family_size") >= FAMILY)
+    return near.join(large, "family").select("set_id", "family", "family_size", F.pmod(F.hash("set_id"), _blocks(F.col("family_size"))).alias("number"))
+
+
+def _families_met(singles: DataFrame, families: DataFrame) -> DataFrame:
+    """``(set_id, block)``: the blocks of each large family that has enough postings of a set.
+
+    Of two blocks, only the sets of the later one are compared with the other.
+    """
+    posted = singles.select("set_id", "attached", F.explode("own").alias("posting"))
+    held = posted.join(families, "set_id").groupBy("posting", F.col("family").alias("met"), F.col("family_size").alias("met_size")).agg(F.first("attached").alias("met_attached"))
+    shared = posted.join(held, "posting").where(_apart("attached", "met_attached")).groupBy("set_id", "met", "met_size").agg(F.count(F.lit(1)).alias("n"))
+    met = shared.where(F.col("n") >= MATCHES).join(families, "set_id", "left")
+    met = met.select("set_id", "family", "number", "met", F.explode(F.sequence(F.lit(0), _blocks(F.col("met_size")) - 1)).alias("met_number"))
+    later = F.col("family").isNull() | (F.struct("met", "met_number") <= F.struct("family", "number"))
+    return met.where(later).select("set_id", F.xxhash64("met", "met_number").alias("block"))
+
+
+def _singles_met(singles: DataFrame) -> DataFrame:
+    """``(set_id, block)``: pairs of sets that share enough postings and are not ``attached`` to the same group."""
+    posted = _posted(singles, "own", "attached")
+    other = posted.select("posting", F.col("set_id").alias("block"), F.col("own").alias("other"), F.col("attached").alias("other_attached"))
     shared = F.array_intersect("own", "other")
-    once = (F.col("set_id") != F.col("block")) & (~F.col("alone") | (F.col("set_id") < F.col("block")))
+    once = (F.col("set_id") < F.col("block")) & _apart("attached", "other_attached")
     # A pair is listed under its rarest common posting only.
     enough = (F.array_min(shared) == F.col("posting")) & (F.size(shared) >= MATCHES)
     return posted.join(other, "posting").where(once & enough).select("set_id", "block")
 
 
+def _apart(one: str, other: str) -> Column:
+    """Whether two sets are not known to be connected by the groups that they are attached to."""
+    return F.coalesce(F.col(one) != F.col(other), F.lit(True))
+
+
 def _confirmed(probes: DataFrame, members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between each probe and the members of its block that have the similarity asked for.
 
     ``probes`` and ``members`` have ``block`` and ``set_id``. Members with one ``component`` are connected, so one link to them is enough.
+    So are members that an earlier probe was linked with.
     """
     parts = probes.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
     asked = probes.join(parts, "block").select("block", F.pmod(F.hash("set_id"), "parts").alias("part"), F.lit(1).alias("turn"), "set_id", F.lit(0).cast("long").alias("component"))
@@ -161,6 +195,9 @@ def _confirmed(probes: DataFrame, members: DataFrame, texts: DataFrame, shingle:
                     index = _Index(sets)
                 one_each = {components[i]: names[i] for i in index.similar(own, percent)}
                 links += [{"a": name, "b": other} for other in one_each.values() if other != name]
+                if len(one_each) > 1:
+                    joined = min(one_each)
+                    components = [joined if c in one_each else c for c in components]
             yield pa.RecordBatch.from_pylist(links, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
     ordered = rows.repartition("block", "part").sortWithinPartitions("block", "part", "turn")
@@ -220,11 +257,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     probes = store(met.select(F.xxhash64("met", "number").alias("block"), "set_id"))
     links = store(_confirmed(probes, members, texts, shingle, percent).unionByName(links))
 
-    linked = links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().withColumn("linked", F.lit(True))
-    singles = sets.join(groups.where("size = 1").select("set_id"), "set_id").join(linked, "set_id", "left")
-    probes = store(_singles_met(singles.select("set_id", "own", F.col("linked").isNull().alias("alone"))))
-    partners = probes.select("block", F.col("block").alias("set_id"), F.col("block").alias("component")).distinct()
-    last = _confirmed(probes, partners, texts, shingle, percent)
+    attached = links.join(groups.select(F.col("set_id").alias("b"), "component"), "b").groupBy(F.col("a").alias("set_id")).agg(F.min("component").alias("attached"))
+    singles = store(sets.join(groups.where("size = 1").select("set_id"), "set_id").join(attached, "set_id", "left"))
+    families = store(_families(singles, led, sets))
+    pairs = store(_singles_met(singles.join(families, "set_id", "left_anti")))
+    partners = pairs.select("block", F.col("block").alias("set_id"), F.col("block").alias("component")).distinct()
+    members = families.select(F.xxhash64("family", "number").alias("block"), "set_id", F.col("set_id").alias("component"))
+    probes = store(_families_met(singles, families).unionByName(pairs))
+    last = _confirmed(probes, members.unionByName(partners), texts, shingle, percent)
 
     groups = connected_components(store(last.unionByName(links)))
     named = store(classes.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "first_id", F.coalesce("component", "set_id").alias("component")))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from ledgerlens.llm import minhash_join
 
 
@@ -65,3 +67,39 @@ def test_odd_rows(spark):
     expected = [(5, 296, 3, False), (3, 297, 3, True), (9, 1, 4, False), (4, 1, 4, True), (7, 0, 7, True), (6, 0, 6, True), (8, 0, 8, True), (5, 296, 3, False), (None, 296, 3, False), (None, 0, None, True)]
     assert found == sorted(expected, key=str)
     assert minhash_join.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_links_between_sets_of_different_groups(spark, monkeypatch):
+    """Each made-up story has two groups and two texts between them that are linked with one group each, and with each other."""
+    made, texts = random.Random(2), []
+    for story in range(60):
+        told = [f"story{story}word{i}" for i in range(260)]
+        places = [0, 1, 2, made.randint(19, 20), made.randint(38, 40), 58, 59, 60]
+        texts += [" ".join(told[place : place + 200]) for place in places]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+
+    def any_partner(sets):
+        posted = minhash_join._posted(sets)
+        met = posted.join(posted.select("posting", F.col("set_id").alias("block")), "posting").where("set_id <> block")
+        return met.groupBy("set_id").agg(F.min_by("block", F.xxhash64("set_id", "block")).alias("block"))
+
+    # Groups don't depend on which sets lead.
+    monkeypatch.setattr(minhash_join, "_leaders", any_partner)
+    found = [r["component_id"] for r in minhash_join.near_duplicate_groups(docs, 4).orderBy("doc_id").collect()]
+    assert found == [i - i % 8 for i in range(len(texts))]
+
+
+def test_alike_but_unlinked_texts_are_compared_in_blocks(spark, monkeypatch):
+    """Made-up texts that share two thirds of their shingles: their pairs are not listed, and the few links are found."""
+    made = random.Random(5)
+    common = [f"common{i}" for i in range(160)]
+    texts = [" ".join([*common, *(f"own{n}x{i}" for i in range(30))]) for n in range(150)]
+    for n in range(0, 150, 10):
+        texts[n + 3] = texts[n].replace(f"own{n}x{made.randint(4, 26)}", "changed")
+    listed = []
+    compare = minhash_join._confirmed
+    monkeypatch.setattr(minhash_join, "_confirmed", lambda probes, *rest: listed.append(probes.count()) or compare(probes, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = [r["component_id"] for r in minhash_join.near_duplicate_groups(docs, 4).orderBy("doc_id").collect()]
+    assert found == groups_of(texts, 4, 80)
+    assert sum(listed) < 10 * len(texts)
