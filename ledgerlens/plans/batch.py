@@ -11,7 +11,7 @@ from ledgerlens.operators import enrich as E
 from ledgerlens.operators import lifecycle as L
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import series as S
-from ledgerlens.plans.common import enriched, inputs, store, stored_days
+from ledgerlens.plans.common import enriched, inputs, store, stored_country_days, stored_days
 
 
 def payout_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -26,12 +26,12 @@ def payouts_enriched(spark: SparkSession, base: str) -> DataFrame:
 
 def country_daily_series(spark: SparkSession, base: str) -> DataFrame:
     """Zero-filled daily net amount per recipient country; stored."""
-    return store(spark, base).replace(S.country_daily_series(enriched(spark, base)), "country_daily_series")
+    return store(spark, base).replace(S.country_daily_series(stored_country_days(spark, base)), "country_daily_series")
 
 
 def country_daily_series_null_safe(spark: SparkSession, base: str) -> DataFrame:
     """Country series in which rows without a country keep their money."""
-    return S.country_daily_series(enriched(spark, base), null_safe=True)
+    return S.country_daily_series(stored_country_days(spark, base), null_safe=True)
 
 
 def industry_daily_series(spark: SparkSession, base: str) -> DataFrame:

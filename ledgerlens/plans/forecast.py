@@ -13,7 +13,7 @@ from ledgerlens.config import DEFAULT_PERIOD
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import scenario as SC
 from ledgerlens.operators import series as S
-from ledgerlens.plans.common import enriched, inputs, store
+from ledgerlens.plans.common import enriched, inputs, store, stored_country_days, stored_industry_days
 from ledgerlens.plans.scenario import DEFAULT_SEED, projection
 
 COUNTRY_HORIZON = 7
@@ -43,11 +43,11 @@ def _holidays(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _country_series(spark: SparkSession, base: str) -> DataFrame:
-    return S.country_daily_series(enriched(spark, base))
+    return S.country_daily_series(stored_country_days(spark, base))
 
 
 def _industry_series(spark: SparkSession, base: str) -> DataFrame:
-    return S.industry_daily_series(enriched(spark, base))
+    return S.industry_daily_series(stored_industry_days(spark, base))
 
 
 def forecast_input_cleaned(spark: SparkSession, base: str) -> DataFrame:

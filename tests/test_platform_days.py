@@ -10,8 +10,8 @@ from ledgerlens.operators import lifecycle as L
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import series as S
 from ledgerlens.operators.enrich import enrich_payouts
-from ledgerlens.operators.platform_days import platform_days
-from ledgerlens.plans import batch
+from ledgerlens.operators.platform_days import country_days, industry_days, platform_days
+from ledgerlens.plans import batch, forecast
 from ledgerlens.sources.tables import InputTables
 
 DERIVED = {
@@ -39,6 +39,34 @@ def test_results_equal_those_of_the_payouts(tables):
         assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty(), name
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_country_series_equals_that_of_the_payouts(tables, null_safe):
+    dimensions = tables.industries.unionByName(tables.industries.limit(40)), tables.countries.unionByName(tables.countries.limit(40))
+    expected = S.country_daily_series(enrich_payouts(tables.payouts, *dimensions), null_safe=null_safe)
+    found = S.country_daily_series(country_days(tables.payouts, *dimensions), null_safe=null_safe)
+    assert found.schema.simpleString() == expected.schema.simpleString()
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+@pytest.mark.parametrize("query", [forecast.forecast_input_cleaned, batch.country_daily_series_null_safe])
+def test_series_are_read_from_stored_sums(spark, tables, query):
+    plan = query(spark, tables.base)._jdf.queryExecution().optimizedPlan().toString()
+    assert "payout_id" not in plan and "recipient_id" not in plan
+
+
+def test_payouts_are_not_shuffled_to_find_repeated_merchants(tables):
+    for summed in (platform_days, country_days):
+        plan = summed(tables.payouts, tables.industries, tables.countries)._jdf.queryExecution().optimizedPlan().toString()
+        assert "strategy=broadcast" in plan
+
+
+def test_industry_series_equals_that_of_the_payouts(tables):
+    dimensions = tables.industries.unionByName(tables.industries.limit(40)), tables.countries.unionByName(tables.countries.limit(40))
+    expected = S.industry_daily_series(enrich_payouts(tables.payouts, *dimensions))
+    found = S.industry_daily_series(industry_days(tables.payouts, *dimensions))
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
 def test_payouts_are_scanned_once(tables):
     plan = platform_days(tables.payouts, tables.industries, tables.countries)._jdf.queryExecution().optimizedPlan().toString()
     assert sum("payout_id" in line for line in plan.splitlines() if "Relation" in line) == 1
