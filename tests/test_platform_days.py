@@ -12,7 +12,8 @@ from ledgerlens.operators import series as S
 from ledgerlens.operators.enrich import enrich_payouts
 from ledgerlens.operators.platform_days import country_days, industry_days, platform_days
 from ledgerlens.plans import batch, forecast
-from ledgerlens.sources.tables import InputTables
+from ledgerlens.sources.tables import InputTables, TableStore
+from ledgerlens.streaming.refresh import GrowthReportRefresher
 
 DERIVED = {
     "industry series": S.industry_daily_series,
@@ -76,3 +77,11 @@ def test_report_without_the_top_platform(spark, tables):
     payouts = R.without_platforms(tables.payouts, R.top_platform_by_volume(tables.payouts))
     expected = R.monthly_growth_report(L.platform_daily_metrics(enrich_payouts(payouts, tables.industries, tables.countries)))
     assert batch.monthly_growth_report_without_top_platform(spark, tables.base).collect() == expected.collect()
+
+
+def test_refreshed_report_reads_the_stored_days(spark, sf0001, tmp_path):
+    GrowthReportRefresher(f"{sf0001}/payouts.parquet", sf0001, str(tmp_path))(spark.range(1), 0)
+    tables, stored = TableStore(spark, str(tmp_path)), InputTables(spark, sf0001)
+    expected = R.monthly_growth_report(L.platform_daily_metrics(enrich_payouts(stored.payouts, stored.industries, stored.countries)))
+    assert tables.read("monthly_growth_report").orderBy("date").collect() == expected.orderBy("date").collect()
+    assert tables.latest("platform_days") is not None
