@@ -22,8 +22,10 @@ from ledgerlens.sources.tables import InputTables, path_exists
 from ledgerlens.streaming.store import (
     overwrite_partitions,
     payout_stream,
+    replace_partitions,
     restrict,
     touched_partitions,
+    with_layout,
 )
 
 # Tables of the enriched payouts, one partition per micro-batch.
@@ -55,18 +57,14 @@ class CleanMerger:
         flagged = with_reason(batch)
         invalid = flagged.where(F.col("reason").isNotNull()).withColumn("epoch", F.lit(epoch_id))
         overwrite_partitions(invalid, self.quarantine, ["epoch"])
-        valid = (
-            flagged.where(F.col("reason").isNull())
-            .select(*PAYOUT_COLUMNS)
-            .dropDuplicates(["payout_id"])
-            .withColumn("day", utc_day("date"))
-        )
+        received = with_layout(flagged.where(F.col("reason").isNull()).select(*PAYOUT_COLUMNS))
+        valid = received.dropDuplicates(["payout_id"])
         earlier = _earlier(spark, self.target, epoch_id)
         if earlier is not None:
-            keys = touched_partitions(valid, ["day"])
-            known = restrict(earlier, ["day"], keys).select("payout_id")
+            keys = touched_partitions(received, ["month", "day"])
+            known = restrict(earlier, ["month", "day"], keys).select("payout_id")
             valid = valid.join(known, "payout_id", "left_anti")
-        overwrite_partitions(valid.withColumn("epoch", F.lit(epoch_id)), self.target, ["day", "epoch"])
+        replace_partitions(valid.withColumn("epoch", F.lit(epoch_id)), self.target, ["month", "epoch"])
 
 
 @dataclass
