@@ -107,3 +107,12 @@ def test_each_driver_of_the_growth_bridge(spark):
     assert found == [
         (1, "new", 3, 30), (2, "grown", 1, 5), (2, "stopped", 2, -20), (3, "returned", 1, 7), (3, "shrunk", 1, 0),
     ]
+
+
+def test_only_pairs_with_refunds_are_marked(spark):
+    """Made-up payouts to two recipients, one of which pays something back."""
+    day = dt.datetime(2018, 1, 5, tzinfo=dt.timezone.utc)
+    rows = [(1, day, "p", "a", 1, 500, day), (2, day + dt.timedelta(days=3), "p", "a", 1, -200, day), (3, day, "p", "b", 1, 500, day)]
+    lines = payout_lines(spark.createDataFrame(rows, PAYOUTS))
+    assert {r.payout_id: r.refunded for r in lines.collect()} == {1: True, 2: True, 3: False}
+    assert [tuple(r) for r in match_refunds(lines).collect()] == [(2, 1, 200, 3)]
