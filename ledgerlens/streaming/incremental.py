@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.config import DEFAULT_RULES, LifecycleRules
 from ledgerlens.functions.dates import date_lit, utc_day
+from ledgerlens.functions.sizing import broadcast_if_small
 from ledgerlens.operators.enrich import enrich_payouts
 from ledgerlens.operators.quality import PAYOUT_COLUMNS, with_reason
 from ledgerlens.sources.tables import InputTables, path_exists
@@ -72,7 +73,10 @@ class EnrichedMaintainer:
     """Keep the enriched payout table equal to the enrichment of every
     distinct payout received so far.
 
-    New payouts are those whose id no earlier micro-batch stored. When a late
+    New payouts are those whose id no earlier micro-batch stored. Copies of a
+    payout agree in every column, so they are found among the payouts of their
+    recipient, where the merchants are joined as well: whole payouts are
+    shuffled once for both. When a late
     payout turns the new-platform flag of a platform off, that platform's
     earlier rows are written again with the new flag, and ``read`` leaves out
     the old versions: a flag is only ever turned off, so those are the rows of
@@ -110,25 +114,32 @@ class EnrichedMaintainer:
         events = self._stored(spark, self.events, EVENT_SCHEMA, epoch_id)
         return events.groupBy("platform_id").agg(F.max("has_early").alias("prior_early"))
 
-    def _current(self, rows: DataFrame, flags: DataFrame) -> DataFrame:
-        """``rows`` without old versions."""
-        early = flags.where("prior_early = 1").select(F.col("platform_id").alias("_early"))
-        outdated = rows["platform_id"].eqNullSafe(early["_early"]) & (rows["new_platform"] == 1)
-        return rows.join(early, outdated, "left_anti")
+    def _turned_off(self, spark: SparkSession) -> DataFrame:
+        """Platforms first seen without a payout before the cutoff that got one in a
+        later micro-batch. Only these have old versions, and they are few."""
+        seen = self._stored(spark, self.events, EVENT_SCHEMA).groupBy(F.col("platform_id").alias("_late")).agg(
+            F.min("epoch").alias("first"), F.min(F.when(F.col("has_early") == 1, F.col("epoch"))).alias("early")
+        )
+        return seen.where("early > first").select("_late")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The enriched payouts received so far."""
-        return self._current(self._stored(spark, self.target, ENRICHED_SCHEMA), self._flags(spark)).drop("epoch")
+        """The enriched payouts received so far, without old versions."""
+        rows = self._stored(spark, self.target, ENRICHED_SCHEMA)
+        late = broadcast_if_small(self._turned_off(spark))
+        outdated = rows["platform_id"].eqNullSafe(late["_late"]) & (rows["new_platform"] == 1)
+        return rows.join(late, outdated, "left_anti").drop("epoch")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         dims = InputTables(spark, self.base)
-        rows = batch.select(*PAYOUT_COLUMNS).dropDuplicates(["payout_id"])
+        received = batch.select(*PAYOUT_COLUMNS)
         known = self._stored(spark, self.ids, ID_SCHEMA, epoch_id).select("payout_id")
-        rows = rows.join(known, "payout_id", "left_anti").persist()
+        again = known.join(received.select("payout_id"), "payout_id", "left_semi").persist()
+        rows = received.repartition("recipient_id").dropDuplicates(["recipient_id", "payout_id"])
+        rows = rows.join(broadcast_if_small(again), "payout_id", "left_anti").select(*PAYOUT_COLUMNS).persist()
 
         early = F.when(utc_day("date") < date_lit(self.rules.new_platform_cutoff), 1).otherwise(0)
-        batch_events = rows.groupBy("platform_id").agg(F.max(early).alias("has_early"))
+        batch_events = rows.groupBy("platform_id").agg(F.max(early).alias("has_early")).persist()
         prior = self._flags(spark, epoch_id)
         combined = batch_events.join(prior, batch_events["platform_id"].eqNullSafe(prior["platform_id"]), "left").select(
             batch_events["platform_id"],
@@ -137,18 +148,18 @@ class EnrichedMaintainer:
         ).persist()
 
         enriched = enrich_payouts(rows, dims.industries, dims.countries, self.rules, platform_flags=combined.drop("_flipped"))
-        flipped = combined.where("_flipped").select(F.col("platform_id").alias("_late"))
+        flipped = broadcast_if_small(combined.where("_flipped").select(F.col("platform_id").alias("_late")))
         earlier = self._stored(spark, self.target, ENRICHED_SCHEMA, epoch_id).drop("epoch")
         rewritten = earlier.join(flipped, earlier["platform_id"].eqNullSafe(flipped["_late"]), "left_semi")
         self._write(enriched.unionByName(rewritten.withColumn("new_platform", F.lit(0))), self.target, epoch_id)
         self._write(rows.select("payout_id"), self.ids, epoch_id)
         self._write(batch_events, self.events, epoch_id)
-        combined.unpersist()
-        rows.unpersist()
+        for stored in (combined, batch_events, rows, again):
+            stored.unpersist()
 
     def _write(self, rows: DataFrame, table: str, epoch_id: int) -> None:
         """Replace the partition of one micro-batch, from as many tasks as hold its rows."""
-        rows.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(f"{table}/epoch={epoch_id}")
 
 
 def start_batches(
