@@ -63,6 +63,22 @@ def platform_days(payouts: DataFrame, industries: DataFrame, countries: DataFram
     )
 
 
+def enriched_platform_days(enriched: DataFrame) -> DataFrame:
+    """The table of ``platform_days`` from enriched payouts that are stored already.
+
+    Their labels and factors are there, so no merchant is joined again, and a
+    platform's payouts of one day are shuffled once to sum them and count recipients.
+    """
+    labels = ["platform_id", "platform_industry", "platform_country", "new_platform"]
+    return (
+        enriched.select(*labels, utc_day("date").alias("day"), "recipient_id", "amount", "count")
+        .repartition("platform_id", "day")
+        .groupBy("day", *labels)
+        .agg(F.sum("amount").alias("amount"), F.sum(F.col("count")).alias("count"), F.count_distinct("recipient_id").alias("recipients"))
+        .select(_midnight("day").alias("date"), *labels, "amount", "count", "recipients")
+    )
+
+
 def country_days(payouts: DataFrame, industries: DataFrame, countries: DataFrame) -> DataFrame:
     """``date`` (00:00 UTC), ``recipient_country``, ``amount``, which equals the sum over the enriched payouts.
 

@@ -11,6 +11,7 @@ from ledgerlens.operators import enrich as E
 from ledgerlens.operators import lifecycle as L
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import series as S
+from ledgerlens.operators.platform_days import enriched_platform_days
 from ledgerlens.plans.common import enriched, inputs, store, stored_country_days, stored_days
 
 
@@ -173,7 +174,7 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
     tables = store(spark, base)
     facts = tables.replace(enriched(spark, base), "payouts_enriched")
     tables.write(S.country_daily_series(facts), "country_daily_series")
-    days = stored_days(spark, base)
+    days = tables.replace(enriched_platform_days(facts), "platform_days")
     tables.write(S.industry_daily_series(days), "industry_daily_series")
     tables.write(S.education_curves(days), "education_curves")
     tables.write(S.food_beverage_curves(days), "food_beverage_curves")

@@ -10,7 +10,7 @@ from ledgerlens.operators import lifecycle as L
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import series as S
 from ledgerlens.operators.enrich import enrich_payouts
-from ledgerlens.operators.platform_days import country_days, industry_days, platform_days
+from ledgerlens.operators.platform_days import country_days, enriched_platform_days, industry_days, platform_days
 from ledgerlens.plans import batch, forecast
 from ledgerlens.sources.tables import InputTables, TableStore
 from ledgerlens.streaming.refresh import GrowthReportRefresher
@@ -40,6 +40,16 @@ def test_results_equal_those_of_the_payouts(tables):
         assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty(), name
 
 
+def test_days_of_enriched_payouts_equal_those_of_the_payouts(tables):
+    dimensions = tables.industries.unionByName(tables.industries.limit(40)), tables.countries.unionByName(tables.countries.limit(40))
+    expected = platform_days(tables.payouts, *dimensions)
+    enriched = enrich_payouts(tables.payouts, *dimensions).localCheckpoint()
+    found = enriched_platform_days(enriched)
+    assert found.columns == expected.columns
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_country_series_equals_that_of_the_payouts(tables, null_safe):
     dimensions = tables.industries.unionByName(tables.industries.limit(40)), tables.countries.unionByName(tables.countries.limit(40))
