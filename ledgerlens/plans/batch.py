@@ -172,7 +172,8 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
     and daily tables, which also cuts the lineage of the long plan.
     """
     tables = store(spark, base)
-    facts = tables.replace(enriched(spark, base), "payouts_enriched")
+    # A platform's payouts are stored together: their ids and labels take less space, also when they are shuffled later.
+    facts = tables.replace(enriched(spark, base).sortWithinPartitions("platform_id", "date"), "payouts_enriched")
     tables.write(S.country_daily_series(facts), "country_daily_series")
     days = tables.replace(enriched_platform_days(facts), "platform_days")
     tables.write(S.industry_daily_series(days), "industry_daily_series")
